@@ -37,14 +37,12 @@ def destination_profile(search_log: DataFrame, priors: DataFrame | None = None)
     )
 
 
-def _loo_frame(search_log: DataFrame) -> DataFrame:
+def _loo_frame(search_log: DataFrame, passthrough: bool = False) -> DataFrame:
     """Rows with their search's parts per hotel and per destination."""
     pos = numeric_text("position")
+    keep = [c for c in search_log.columns] if passthrough else ["row_id", "srch_id", "prop_id", "srch_destination_id"]
     rows = search_log.select(
-        "row_id",
-        "srch_id",
-        "prop_id",
-        "srch_destination_id",
+        *keep,
         F.col("booking_bool").cast("long").alias("b"),
         F.col("click_bool").cast("long").alias("c"),
         pos.alias("p"),
@@ -88,13 +86,16 @@ def loo_destination_rates(search_log: DataFrame) -> DataFrame:
     return _loo_destination(frame, search_log).select("row_id", "dest_booking_rate", "dest_click_rate")
 
 
-def loo_hotel_encodings(search_log: DataFrame, keep_destination: bool = False) -> DataFrame:
+def loo_hotel_encodings(
+    search_log: DataFrame, keep_destination: bool = False, passthrough: bool = False
+) -> DataFrame:
     """Leave-one-search-out hotel booking rate, click rate, mean position and appearances.
 
     The rate prior is the row's own leave-one-search-out destination rate; the
-    position prior is the global mean position.
+    position prior is the global mean position. With ``passthrough`` the input
+    columns are kept and the encodings added to them.
     """
-    frame = _with_priors(_loo_frame(search_log), global_priors(search_log))
+    frame = _with_priors(_loo_frame(search_log, passthrough), global_priors(search_log))
     frame = _loo_destination(frame, search_log)
     hotel = outcome_totals(search_log, ["prop_id"], ["n_rows", "bookings", "clicks", "position_sum"]).select(
         "prop_id",
@@ -113,10 +114,11 @@ def loo_hotel_encodings(search_log: DataFrame, keep_destination: bool = False) -
             "hotel_n_appearances": n.cast("long"),
         }
     )
-    cols = ["row_id", "hotel_booking_rate", "hotel_click_rate", "hotel_avg_position", "hotel_n_appearances"]
+    cols = ["hotel_booking_rate", "hotel_click_rate", "hotel_avg_position", "hotel_n_appearances"]
     if keep_destination:
         cols += ["dest_booking_rate", "dest_click_rate"]
-    return out.select(*cols)
+    base = list(search_log.columns) if passthrough else ["row_id"]
+    return out.select(*base, *cols)
 
 
 def hotel_profile(search_log: DataFrame, priors: DataFrame | None = None) -> DataFrame:
@@ -171,12 +173,18 @@ def encode_test_hotels(search_log: DataFrame, test_log: DataFrame) -> DataFrame:
     return out.select("row_id", "hotel_booking_rate", "hotel_click_rate", "hotel_avg_position", "hotel_n_appearances")
 
 
-def loo_hotel_revenue(search_log: DataFrame) -> DataFrame:
-    """Leave-one-search-out smoothed revenue per booking and total revenue of the row's hotel."""
+def loo_hotel_revenue(search_log: DataFrame, rows_in: DataFrame | None = None) -> DataFrame:
+    """Leave-one-search-out smoothed revenue per booking and total revenue of the row's hotel.
+
+    Totals come from ``search_log``; the encodings are added to ``rows_in``
+    (the labelled rows themselves by default, keeping only ``row_id``).
+    """
     priors = global_priors(search_log).select("global_avg_revenue")
     is_booked = F.col("booking_bool") == 1
     gross = F.when(is_booked, F.col("gross_bookings_usd"))
-    rows = search_log.select("row_id", "srch_id", "prop_id", gross.alias("g"))
+    source = rows_in if rows_in is not None else search_log.select("row_id", "srch_id", "prop_id", "booking_bool", "gross_bookings_usd")
+    base = list(rows_in.columns) if rows_in is not None else ["row_id"]
+    rows = source.withColumn("g", gross)
     hs = Window.partitionBy("srch_id", "prop_id")
     rows = rows.withColumns(
         {"hs_g": F.coalesce(F.sum("g").over(hs), F.lit(0.0)), "hs_m": F.count("g").over(hs)}
@@ -186,7 +194,7 @@ def loo_hotel_revenue(search_log: DataFrame) -> DataFrame:
     g = F.coalesce(F.col("gross_sum"), F.lit(0.0)) - F.col("hs_g")
     m = F.coalesce(F.col("n_gross"), F.lit(0)) - F.col("hs_m")
     return j.select(
-        "row_id",
+        *base,
         smooth(g, m, F.col("global_avg_revenue")).alias("hotel_avg_gross_usd"),
         g.alias("hotel_total_gross_usd"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -25,6 +26,8 @@ def _same(a, b, rel: float, abs_tol: float) -> bool:
     b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NA or b is pd.NaT
     if a_null or b_null:
         return a_null and b_null
+    if isinstance(a, (datetime.date, pd.Timestamp)) or isinstance(b, (datetime.date, pd.Timestamp)):
+        return pd.Timestamp(a) == pd.Timestamp(b)
     if isinstance(a, (bool,)) or isinstance(b, (bool,)):
         return bool(a) == bool(b)
     try:
