@@ -9,7 +9,7 @@ labelled rows and fall back hotel -> destination -> global.
 Plan shape: key totals are ``groupBy`` aggregates (combined map-side, safe for
 hot keys) joined back by key, where adaptive execution broadcasts them when
 their measured size is small; search parts are windows over the search, which
-share one exchange; priors are a one-row frame broadcast to every task.
+share one exchange; the global priors are one aggregation, applied as literals.
 """
 
 from __future__ import annotations
@@ -21,13 +21,20 @@ from rankforge.functions.columns import numeric_text, smooth
 from rankforge.operators.aggregates import booked, global_priors, modal_value, outcome_totals
 
 
-def _with_priors(df: DataFrame, priors: DataFrame) -> DataFrame:
-    return df.crossJoin(F.broadcast(priors))
+def prior_values(search_log: DataFrame) -> dict[str, float | None]:
+    """The global priors as numbers: one aggregation over the labelled log."""
+    return global_priors(search_log).collect()[0].asDict()
 
 
-def destination_profile(search_log: DataFrame, priors: DataFrame | None = None) -> DataFrame:
+def _with_priors(df: DataFrame, priors: DataFrame | dict) -> DataFrame:
+    """Attach the global priors to every row as literals (computed once, never joined)."""
+    values = priors if isinstance(priors, dict) else priors.collect()[0].asDict()
+    return df.withColumns({k: F.lit(v).cast("double") for k, v in values.items()})
+
+
+def destination_profile(search_log: DataFrame, priors: dict | None = None) -> DataFrame:
     """Smoothed booking and click rates per destination from all labelled rows."""
-    priors = priors if priors is not None else global_priors(search_log)
+    priors = priors if priors is not None else prior_values(search_log)
     totals = outcome_totals(search_log, ["srch_destination_id"], ["n_rows", "bookings", "clicks"])
     t = _with_priors(totals, priors)
     return t.select(
@@ -82,7 +89,7 @@ def _loo_destination(frame: DataFrame, search_log: DataFrame) -> DataFrame:
 
 def loo_destination_rates(search_log: DataFrame) -> DataFrame:
     """Leave-one-search-out smoothed rates of each labelled row's destination."""
-    frame = _with_priors(_loo_frame(search_log), global_priors(search_log))
+    frame = _with_priors(_loo_frame(search_log), prior_values(search_log))
     return _loo_destination(frame, search_log).select("row_id", "dest_booking_rate", "dest_click_rate")
 
 
@@ -95,7 +102,7 @@ def loo_hotel_encodings(
     position prior is the global mean position. With ``passthrough`` the input
     columns are kept and the encodings added to them.
     """
-    frame = _with_priors(_loo_frame(search_log, passthrough), global_priors(search_log))
+    frame = _with_priors(_loo_frame(search_log, passthrough), prior_values(search_log))
     frame = _loo_destination(frame, search_log)
     hotel = outcome_totals(search_log, ["prop_id"], ["n_rows", "bookings", "clicks", "position_sum"]).select(
         "prop_id",
@@ -121,10 +128,12 @@ def loo_hotel_encodings(
     return out.select(*base, *cols)
 
 
-def hotel_profile(search_log: DataFrame, priors: DataFrame | None = None) -> DataFrame:
+def hotel_profile(
+    search_log: DataFrame, priors: dict | None = None, dest: DataFrame | None = None
+) -> DataFrame:
     """Per-hotel smoothed rates from all labelled rows, shrunk to the modal destination."""
-    priors = priors if priors is not None else global_priors(search_log)
-    dest = destination_profile(search_log, priors)
+    priors = priors if priors is not None else prior_values(search_log)
+    dest = dest if dest is not None else destination_profile(search_log, priors)
     modal = modal_value(search_log, "prop_id", "srch_destination_id", "__modal")
     totals = outcome_totals(search_log, ["prop_id"], ["n_rows", "bookings", "clicks", "position_sum"])
     j = (
@@ -149,9 +158,9 @@ def encode_hotels(
 
     Returns the input columns plus the four hotel encodings.
     """
-    priors = global_priors(search_log)
-    profile = hotel_profile(search_log, priors)
+    priors = prior_values(search_log)
     dest = destination_profile(search_log, priors)
+    profile = hotel_profile(search_log, priors, dest)
     j = rows.join(profile, "prop_id", "left").join(dest, "srch_destination_id", "left")
     j = _with_priors(j, priors)
     out = j.withColumns(
@@ -162,7 +171,7 @@ def encode_hotels(
             "hotel_n_appearances": F.coalesce("hotel_n_appearances", F.lit(0).cast("long")),
         }
     )
-    drop = list(priors.columns)
+    drop = list(priors)
     if not keep_destination:
         drop += ["dest_booking_rate", "dest_click_rate"]
     return out.drop(*drop)
@@ -179,7 +188,7 @@ def loo_hotel_revenue(search_log: DataFrame, rows_in: DataFrame | None = None) -
     Totals come from ``search_log``; the encodings are added to ``rows_in``
     (the labelled rows themselves by default, keeping only ``row_id``).
     """
-    priors = global_priors(search_log).select("global_avg_revenue")
+    priors = {"global_avg_revenue": prior_values(search_log)["global_avg_revenue"]}
     is_booked = F.col("booking_bool") == 1
     gross = F.when(is_booked, F.col("gross_bookings_usd"))
     source = rows_in if rows_in is not None else search_log.select("row_id", "srch_id", "prop_id", "booking_bool", "gross_bookings_usd")
@@ -205,7 +214,7 @@ def hotel_revenue_profile(search_log: DataFrame) -> DataFrame:
     statistics of its modal booked destination."""
     from rankforge.operators.aggregates import destination_revenue_stats
 
-    priors = global_priors(search_log).select("global_avg_revenue")
+    priors = {"global_avg_revenue": prior_values(search_log)["global_avg_revenue"]}
     b = booked(search_log)
     totals = outcome_totals(b, ["prop_id"], ["gross_sum", "n_gross"])
     modal = modal_value(b, "prop_id", "srch_destination_id", "srch_destination_id")
@@ -223,7 +232,7 @@ def hotel_revenue_profile(search_log: DataFrame) -> DataFrame:
 
 def encode_revenue(rows: DataFrame, search_log: DataFrame) -> DataFrame:
     """Attach revenue profiles to new rows; never-booked hotels get the prior and 0."""
-    priors = global_priors(search_log).select("global_avg_revenue")
+    priors = {"global_avg_revenue": prior_values(search_log)["global_avg_revenue"]}
     j = _with_priors(rows.join(hotel_revenue_profile(search_log), "prop_id", "left"), priors)
     return j.withColumns(
         {
