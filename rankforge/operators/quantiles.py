@@ -128,30 +128,40 @@ def exact_quantiles(
         counts.unpersist()
 
 
-def _bracket_frame(spark, items, brackets):
-    rows = [(k, pos, float(brackets[(k, pos)][0]), float(brackets[(k, pos)][1])) for (k, pos) in items]
-    return F.broadcast(spark.createDataFrame(rows, _BRACKET_SCHEMA))
+def _shared_brackets(spark, items, brackets):
+    """Distinct (group, lo, hi) brackets with an id, so items sharing one are read once."""
+    ids: dict[tuple, int] = {}
+    members: dict[int, list] = {}
+    for it in items:
+        lo, hi = brackets[it][0], brackets[it][1]
+        bid = ids.setdefault((it[0], lo, hi), len(ids))
+        members.setdefault(bid, []).append(it)
+    rows = [(k, bid, float(lo), float(hi)) for (k, lo, hi), bid in ids.items()]
+    frame = F.broadcast(spark.createDataFrame(rows, _BRACKET_SCHEMA))
+    return frame, members
 
 
 def _finish(spark, counts, items, brackets, found):
     """Read the few distinct values inside narrow brackets and pick the statistics."""
-    b = _bracket_frame(spark, items, brackets)
+    b, members = _shared_brackets(spark, items, brackets)
     rows = (
         counts.join(b, on=_KEY)
         .where((F.col(_VAL) >= F.col("lo")) & (F.col(_VAL) <= F.col("hi")))
-        .select(_KEY, "pos", _VAL, _CNT)
+        .select("pos", _VAL, _CNT)
         .collect()
     )
     per = defaultdict(list)
     for r in rows:
-        per[(r[_KEY], r["pos"])].append((r[_VAL], r[_CNT]))
-    for it in items:
-        cum = brackets[it][2]
-        for v, c in sorted(per.get(it, [])):
-            cum += c
-            if cum > it[1]:
-                found[it] = v
-                break
+        per[r["pos"]].append((r[_VAL], r[_CNT]))
+    for bid, its in members.items():
+        vals = sorted(per.get(bid, []))
+        for it in its:
+            cum = brackets[it][2]
+            for v, c in vals:
+                cum += c
+                if cum > it[1]:
+                    found[it] = v
+                    break
 
 
 def _narrow(spark, counts, items, brackets, nb):
@@ -160,7 +170,7 @@ def _narrow(spark, counts, items, brackets, nb):
     The bucket index is a monotone function of the value, so the values between
     the chosen bucket's minimum and maximum are exactly that bucket's values.
     """
-    b = _bracket_frame(spark, items, brackets)
+    b, members = _shared_brackets(spark, items, brackets)
     v, lo, hi = F.col(_VAL), F.col("lo"), F.col("hi")
     width = (hi - lo) / F.lit(float(nb))
     raw = F.floor((v - lo) / width).cast("long")
@@ -173,7 +183,7 @@ def _narrow(spark, counts, items, brackets, nb):
         counts.join(b, on=_KEY)
         .where(v <= hi)
         .withColumn("bucket", bucket)
-        .groupBy(_KEY, "pos", "bucket")
+        .groupBy("pos", "bucket")
         .agg(
             F.sum(_CNT).alias("n"),
             F.count(F.lit(1)).alias("d"),
@@ -184,18 +194,19 @@ def _narrow(spark, counts, items, brackets, nb):
     )
     per = defaultdict(list)
     for r in hist:
-        per[(r[_KEY], r["pos"])].append(r)
-    for it in items:
-        rows = sorted(per[it], key=lambda r: r["bucket"])
+        per[r["pos"]].append(r)
+    for bid, its in members.items():
+        rows = sorted(per[bid], key=lambda r: r["bucket"])
         below = sum(r["n"] for r in rows if r["bucket"] < 0)
-        cum = below
-        for r in rows:
-            if r["bucket"] < 0:
-                continue
-            if cum + r["n"] > it[1]:
-                brackets[it] = (r["bmin"], r["bmax"], cum, r["d"])
-                break
-            cum += r["n"]
+        for it in its:
+            cum = below
+            for r in rows:
+                if r["bucket"] < 0:
+                    continue
+                if cum + r["n"] > it[1]:
+                    brackets[it] = (r["bmin"], r["bmax"], cum, r["d"])
+                    break
+                cum += r["n"]
 
 
 def approx_quantiles(

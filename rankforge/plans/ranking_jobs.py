@@ -277,3 +277,25 @@ def feature_importance(spark: SparkSession, base_dir: str, out_path: str | None
 
 def report_split_counts(df: DataFrame) -> None:
     report("fold sizes", df.groupBy("fold").count())
+
+
+def _matrix_audit_sql() -> str:
+    from rankforge.sources.logs import TEST_SCHEMA, TRAIN_SCHEMA
+
+    test_cols = {f.name for f in TEST_SCHEMA.fields}
+    names = [
+        f.name
+        for f in TRAIN_SCHEMA.fields
+        if f.dataType.simpleString() in ("int", "bigint", "double", "float")
+        and f.name in test_cols
+        and f.name not in AUTO_FEATURE_DENY
+    ]
+    zero = " + ".join(f"(count({c}) > 0 AND bool_and(coalesce({c} = 0, false)))::INT" for c in names)
+    nulls = " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in names)
+    return (
+        f"SELECT count(*) AS n_rows, {len(names)}::INT AS n_features, ({zero})::INT AS zero_features, "
+        f"({nulls})::BIGINT AS null_cells FROM search_log"
+    )
+
+
+MATRIX_AUDIT_SQL = _matrix_audit_sql()

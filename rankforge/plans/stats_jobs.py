@@ -536,3 +536,65 @@ m AS (
 SELECT feature, train_mean, test_mean, abs(train_mean - test_mean) AS abs_diff,
   abs(train_mean - test_mean) < lim AS within_limit FROM m
 """
+
+
+def _null_sql() -> str:
+    from rankforge.sources.logs import TEST_SCHEMA, TRAIN_SCHEMA
+
+    parts = []
+    for table, source, schema in (("search_log", "train", TRAIN_SCHEMA), ("test_log", "test", TEST_SCHEMA)):
+        for f in schema.fields:
+            cond = f"{f.name} IS NULL" + (f" OR isnan({f.name})" if f.dataType.simpleString() == "double" else "")
+            parts.append(
+                f"SELECT '{source}' AS source, '{f.name}' AS \"column\", count(*) FILTER (WHERE {cond}) AS null_count, "
+                f"round(100.0 * count(*) FILTER (WHERE {cond}) / count(*), 2) AS null_pct FROM {table}"
+            )
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE null_count > 0"
+
+
+NULL_PROFILE_SQL = _null_sql()
+
+
+def _describe_sql() -> str:
+    from rankforge.sources.logs import TEST_SCHEMA, TRAIN_SCHEMA
+
+    parts = []
+    for table, source, schema in (("search_log", "train", TRAIN_SCHEMA), ("test_log", "test", TEST_SCHEMA)):
+        for f in schema.fields:
+            if f.dataType.simpleString() not in ("int", "bigint", "double"):
+                continue
+            c = f"{f.name}::DOUBLE"
+            parts.append(
+                f"SELECT '{source}' AS source, '{f.name}' AS \"column\", count({c}) AS count, avg({c}) AS mean, "
+                f"stddev_samp({c}) AS std, min({c}) AS min, quantile_cont({c}, 0.25) AS q25, "
+                f"quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, max({c}) AS max FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_COLUMNS_SQL = _describe_sql()
+
+
+ENCODING_CONTRACT_CHECK_SQL = f"""
+WITH {_LOO_HOTEL_CTE},{_PROFILE_BODY},
+te AS (
+  SELECT coalesce(hp.hotel_booking_rate, dp.db, g.gb) AS hotel_booking_rate,
+    coalesce(hp.hotel_click_rate, dp.dc, g.gc) AS hotel_click_rate,
+    coalesce(hp.hotel_avg_position, g.gp) AS hotel_avg_position,
+    coalesce(hp.hotel_n_appearances, 0) AS hotel_n_appearances
+  FROM test_log t LEFT JOIN hp USING (prop_id) LEFT JOIN dp ON t.srch_destination_id = dp.d, g),
+both_sides AS (SELECT 'train' AS tbl, * EXCLUDE (row_id) FROM loo_hotel UNION ALL SELECT 'test', * FROM te),
+v AS (
+  SELECT tbl,
+    0::BIGINT AS missing_columns,
+    sum((hotel_booking_rate IS NULL)::INT + (hotel_click_rate IS NULL)::INT + (hotel_avg_position IS NULL)::INT
+        + (hotel_n_appearances IS NULL)::INT)::BIGINT AS null_values,
+    count(*) FILTER (WHERE hotel_booking_rate < 0 OR hotel_booking_rate > 1 OR hotel_click_rate < 0
+                     OR hotel_click_rate > 1) AS rate_out_of_range,
+    count(*) FILTER (WHERE hotel_n_appearances < 0) AS negative_appearances,
+    count(*) FILTER (WHERE hotel_avg_position <= 0) AS nonpositive_position
+  FROM both_sides GROUP BY tbl)
+SELECT tbl AS "table", "check", violations, violations = 0 AS passed
+FROM v UNPIVOT (violations FOR "check" IN (missing_columns, null_values, rate_out_of_range, negative_appearances,
+                                          nonpositive_position))
+"""
