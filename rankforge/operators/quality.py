@@ -135,7 +135,6 @@ def describe_numeric(df: DataFrame, source: str, columns: list[str] | None = Non
 
 def outlier_report(df: DataFrame, column: str = "price_usd", q: float = 0.99, top: int = 20) -> DataFrame:
     """Rows above the q-quantile: the `top` highest with the threshold and their summary."""
-    spark = df.sparkSession
     p = exact_quantiles(df, column, [q])[()][0]
     out = df.where(F.col(column) > F.lit(p))
     summary = out.agg(
@@ -145,10 +144,7 @@ def outlier_report(df: DataFrame, column: str = "price_usd", q: float = 0.99, to
         F.max(column).alias("max_outlier"),
     ).withColumn("p99", F.lit(p))
     highest = out.select("row_id", column).orderBy(F.col(column).desc(), F.col("row_id").asc()).limit(top)
-    ranked = highest.withColumn(
-        "rank", F.row_number().over(_global_order(column)).cast("int")
-    )
-    del spark
+    ranked = highest.withColumn("rank", F.row_number().over(_global_order(column)).cast("int"))
     return ranked.crossJoin(F.broadcast(summary)).select(
         "rank", "row_id", F.col(column).alias(column), "p99", "n_outliers", "mean_outlier", "min_outlier", "max_outlier"
     )

@@ -87,6 +87,20 @@ def read_ranker_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ranker_scores")
 
 
+def read_log_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
+    """A header CSV impression log with declared types; the text ``NULL`` and empty
+    fields are missing values. ``position`` stays text, to be coerced later."""
+    schema = TRAIN_SCHEMA if labelled else TEST_SCHEMA
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("nullValue", "NULL")
+        .option("mode", "PERMISSIVE")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
+    )
+
+
 def check_schema(df: DataFrame, declared: T.StructType, what: str) -> None:
     """Raise if a declared column is absent or has another type."""
     actual = {f.name: f.dataType for f in df.schema.fields}

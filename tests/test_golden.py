@@ -154,3 +154,27 @@ def test_exact_quantiles_scale_path(spark):
     for (g,), q in got.items():
         want = np.quantile(vals[np.arange(len(vals)) % 3 == g], [0.25, 0.5, 0.8, 0.99])
         assert q == pytest.approx(list(want), rel=1e-12)
+
+
+def test_csv_round_trip(spark, sf_small, tmp_path):
+    from rankforge.sources.logs import read_log_csv, read_search_log
+    from rankforge.sources.sinks import write_csv
+
+    log = read_search_log(spark, sf_small)
+    path = str(tmp_path / "log_csv")
+    (log.write.option("header", True).option("nullValue", "NULL")
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+    back = read_log_csv(spark, path)
+    assert back.schema == log.schema
+    # Position text is the one lossy column: "NULL" reads as missing, as in the raw files,
+    # and the writer trims spaces; its numeric reading survives.
+    from rankforge.functions.columns import numeric_text
+
+    def canon(df):
+        return sorted(tuple(r) for r in df.withColumn("position", numeric_text("position")).collect())
+
+    assert canon(back) == canon(log)
+    ranked = spark.createDataFrame([(2, 7), (1, 9)], "srch_id long, prop_id long").orderBy("srch_id")
+    out = write_csv(ranked, str(tmp_path / "ranked"), single_file=True)
+    lines = [ln for f in sorted((tmp_path / "ranked").glob("part-*.csv")) for ln in f.read_text().splitlines()]
+    assert lines == ["srch_id,prop_id", "1,9", "2,7"] and out.endswith("ranked")
