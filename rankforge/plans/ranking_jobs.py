@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge import __version__
 from rankforge.functions.columns import relevance
 from rankforge.operators.cleaning import auto_select_features
 from rankforge.operators.metrics import lambda_gradient_frame, ndcg_per_group
@@ -208,7 +209,7 @@ def _model_path(spark: SparkSession, name: str, base_dir: str, params: RankerPar
     """A stable model location under the shared checkpoint folder, so a stopped
     run resumes and later reports reuse the fitted model."""
     digest = hashlib.sha1(
-        json.dumps([os.path.abspath(base_dir), params.__dict__, features], sort_keys=True).encode()
+        json.dumps([__version__, os.path.abspath(base_dir), params.__dict__, features], sort_keys=True).encode()
     ).hexdigest()[:16]
     base = checkpoint_dir(spark)
     if base.startswith("file:"):
