@@ -94,32 +94,46 @@ def histograms(df: DataFrame, columns: list[str] = HISTOGRAM_COLUMNS, bins: int
 
 def describe_numeric(df: DataFrame, source: str, columns: list[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of numeric columns."""
-    spark = df.sparkSession
-    if columns is None:
-        columns = [
-            f.name
-            for f in df.schema.fields
-            if isinstance(f.dataType, NUMERIC_TYPES)
+    return describe_sources({source: df}, None if columns is None else {source: columns})
+
+
+def describe_sources(frames: dict[str, DataFrame], columns: dict[str, list[str]] | None = None) -> DataFrame:
+    """``describe_numeric`` of several frames at once, one row per (source, column).
+
+    All frames share one moments aggregation and one quantile selection keyed
+    by (source, column), so the selection's passes are not repeated per frame.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    names: list[tuple[str, str]] = []
+    longs = []
+    for source, df in frames.items():
+        cols = (columns or {}).get(source) or [
+            f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)
         ]
-    long = long_values(df, columns).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    moments = long.groupBy("column").agg(
+        names += [(source, c) for c in cols]
+        longs.append(long_values(df, cols, {"source": source}))
+    long = longs[0]
+    for other in longs[1:]:
+        long = long.unionByName(other)
+    long = long.where(F.col("v").isNotNull() & ~F.isnan("v"))
+    moments = long.groupBy("source", "column").agg(
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
-    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], keys=["column"])
+    q = exact_quantiles(long, "v", [0.25, 0.5, 0.75], keys=["source", "column"])
     qdf = spark.createDataFrame(
-        [(c, *q.get((c,), [None, None, None])) for c in columns],
-        "column string, q25 double, q50 double, q75 double",
+        [(s, c, *q.get((s, c), [None, None, None])) for s, c in names],
+        "source string, column string, q25 double, q50 double, q75 double",
     )
-    names = spark.createDataFrame([(c,) for c in columns], "column string")
+    named = spark.createDataFrame(names, "source string, column string")
     return (
-        names.join(moments, "column", "left")
-        .join(qdf, "column", "left")
+        named.join(moments, ["source", "column"], "left")
+        .join(qdf, ["source", "column"], "left")
         .select(
-            F.lit(source).alias("source"),
+            "source",
             "column",
             F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
             "mean",

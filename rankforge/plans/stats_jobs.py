@@ -495,7 +495,7 @@ FROM o, p, s QUALIFY rank <= 20
 def describe_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """count, mean, std, min, quartiles and max of every numeric column of both logs."""
     train, test = logs(spark, base_dir)
-    return qual.describe_numeric(train, "train").unionByName(qual.describe_numeric(test, "test"))
+    return qual.describe_sources({"train": train, "test": test})
 
 
 def encoding_contract_check(spark: SparkSession, base_dir: str) -> DataFrame:
