@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from rankforge.operators.ordering import global_ordinal, split_groups
 from rankforge.operators.ranker import RankerParams, score_frame, train_lambdamart
 from rankforge.operators.segments import PROFILE_COLUMNS, assign_segments, fit_segments
 from rankforge.plans import ranking_jobs as rj
+from rankforge.plans.model_jobs import latent_interactions
 from rankforge.plans import stats_jobs as sj
 from rankforge.sources.logs import read_search_log
 
@@ -133,3 +136,29 @@ def test_approx_reach_and_quantiles(spark, sf_mid):
         for q, name in ((0.25, "p25"), (0.5, "p50"), (0.8, "p80"), (0.99, "p99")):
             x = r[name]
             assert (v < x).sum() <= (q + 0.001) * n and (v <= x).sum() >= (q - 0.001) * n
+
+
+def test_latent_dot_product_is_best_low_rank_cell(spark, sf_small):
+    got = latent_interactions(spark, sf_small).toPandas().set_index("row_id")
+    train = pd.read_parquet(os.path.join(sf_small, "search_log.parquet"))
+    test = pd.read_parquet(os.path.join(sf_small, "test_log.parquet"))
+    train["rel"] = np.where(train.booking_bool == 1, 5.0, np.where(train.click_bool == 1, 1.0, 0.0))
+    cells = train.groupby(["srch_destination_id", "prop_id"]).rel.max().reset_index()
+    d_idx = {d: i for i, d in enumerate(sorted(cells.srch_destination_id.unique()))}
+    h_idx = {h: i for i, h in enumerate(sorted(cells.prop_id.unique()))}
+    a = np.zeros((len(d_idx), len(h_idx)))
+    a[cells.srch_destination_id.map(d_idx), cells.prop_id.map(h_idx)] = cells.rel
+    k = min(20, len(h_idx) - 1)
+    u, s, vt = np.linalg.svd(a, full_matrices=False)
+    best = (u[:, :k] * s[:k]) @ vt[:k]
+    rows = pd.concat([train[["row_id", "srch_destination_id", "prop_id"]], test[["row_id", "srch_destination_id", "prop_id"]]])
+    assert len(got) == len(rows) and set(got.index) == set(rows.row_id)
+    known = rows.srch_destination_id.isin(d_idx) & rows.prop_id.isin(h_idx)
+    want = np.zeros(len(rows))
+    want[known.to_numpy()] = best[
+        rows.srch_destination_id[known].map(d_idx).to_numpy(), rows.prop_id[known].map(h_idx).to_numpy()
+    ]
+    dot = got.loc[rows.row_id.to_numpy(), "svd_dot_product"].to_numpy()
+    assert np.max(np.abs(dot - want)) <= 1e-6 * np.abs(best).max()
+    inter = got[[f"svd_interact_{i}" for i in range(20)]].sum(axis=1)
+    assert np.allclose(inter.to_numpy(), got.svd_dot_product.to_numpy(), atol=1e-12)
