@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 # Settings every job of the library assumes: adaptive execution re-plans joins
 # from runtime sizes (broadcast only when the built side is measured small),
-# splits skewed shuffle partitions and coalesces tiny ones.
+# splits skewed shuffle partitions and coalesces tiny ones. Checkpoint files of
+# datasets a job has dropped (the SVD's per-step blocks, the ranker's old state)
+# are removed by Spark's cleaner instead of piling up in the shared folder.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
