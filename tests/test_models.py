@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -17,8 +18,8 @@ from rankforge.operators.ordering import global_ordinal, split_groups
 from rankforge.operators.ranker import RankerParams, score_frame, train_lambdamart
 from rankforge.operators.segments import PROFILE_COLUMNS, assign_segments, fit_segments
 from rankforge.plans import ranking_jobs as rj
-from rankforge.plans.model_jobs import latent_interactions
 from rankforge.plans import stats_jobs as sj
+from rankforge.plans.model_jobs import latent_interactions
 from rankforge.sources.logs import read_search_log
 
 
@@ -162,3 +163,21 @@ def test_latent_dot_product_is_best_low_rank_cell(spark, sf_small):
     assert np.max(np.abs(dot - want)) <= 1e-6 * np.abs(best).max()
     inter = got[[f"svd_interact_{i}" for i in range(20)]].sum(axis=1)
     assert np.allclose(inter.to_numpy(), got.svd_dot_product.to_numpy(), atol=1e-12)
+
+
+def test_ranker_resumes_to_the_same_trees(spark, sf_small, tmp_path):
+    log = read_search_log(spark, sf_small)
+    df = log.withColumn("relevance", relevance()).withColumn("held", (F.col("srch_id") % 5 == 0).cast("int"))
+    feats = ["price_usd", "prop_starrating", "prop_review_score", "prop_location_score1", "promotion_flag"]
+    full = RankerParams(max_rounds=8, learning_rate=0.1, max_depth=3, max_leaves=8, min_leaf_rows=20, l2=1.0,
+                        feature_fraction=0.8, save_every=2)
+    first = RankerParams(**{**full.__dict__, "max_rounds": 4})
+    path = str(tmp_path / "model")
+    whole = train_lambdamart(df, feats, full, valid="held", partitions=2)
+    stopped = train_lambdamart(df, feats, first, valid="held", model_path=path, partitions=2)
+    assert len(stopped.trees) == 4
+    resumed = train_lambdamart(df, feats, full, valid="held", model_path=path, partitions=2)
+    assert len(resumed.trees) == len(whole.trees) == 8
+    assert json.dumps(resumed.trees, sort_keys=True) == json.dumps(whole.trees, sort_keys=True)
+    assert resumed.curve == pytest.approx(whole.curve, abs=1e-12)
+    assert resumed.best_round == whole.best_round
