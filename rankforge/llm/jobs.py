@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import language, packing, preference, rules, secret_scan, simhash
+from rankforge.llm import decontaminate, language, packing, preference, rules, secret_scan, simhash, token_files, warc
 from rankforge.llm.tokens import tokenizer_path
+from rankforge.session import scratch_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,30 @@ def judge_by_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens placed in sequences of at most 4,096."""
     return packing.pack(_table(spark, base_dir, "documents"), tokenizer_path("word_bpe_49k.json"), 4096, end_id=1)
+
+
+def find_leaked_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with up to a fifth of its words edited."""
+    return decontaminate.find_benchmark_items(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, and report each page's record as read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, base_dir, "pages"), path, compression="gzip")
+    page = r"urn:page:(-?\d+)"
+    revisit = F.col("record_type") == "revisit"
+    return warc.read_archives(spark, path).select(
+        F.regexp_extract("record_id", page, 1).cast("long").alias("page_id"),
+        F.when(revisit, F.col("http_length")).otherwise(F.octet_length("payload")).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.substring_index("digest", ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        "record_type",
+        F.when(revisit, F.regexp_extract("refers_to", page, 1).cast("long")).alias("refers_to"),
+    )
+
+
+def write_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every document's token ids in compressed form, and report each document as read back."""
+    path = scratch_path(spark, "token-ids")
+    token_files.write_token_files(_table(spark, base_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    return token_files.read_token_files(spark, path)
