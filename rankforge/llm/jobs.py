@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import decontaminate, language, packing, preference, rules, secret_scan, simhash, token_files, warc
+from rankforge.llm import decontaminate, language, packing, preference, repeats, rules, secret_scan, simhash, token_files, warc
 from rankforge.llm.tokens import tokenizer_path
 from rankforge.session import scratch_path
 
@@ -89,3 +89,9 @@ def write_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-ids")
     token_files.write_token_files(_table(spark, base_dir, "documents"), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
     return token_files.read_token_files(spark, path)
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per document, how many words stand in 50-word sequences of earlier documents, and a digest of the rest."""
+    kept = repeats.remove_repeats(_table(spark, base_dir, "documents"), width=50)
+    return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
