@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.words import WordNames, map_batches, mixed, text_bytes, window_names
+from rankforge.llm.words import Powers, map_batches, mixed, named_words, text_chunks, window_names
 
 #: A-Z to lower case, other ASCII characters that are no letters or digits to a space.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
@@ -28,9 +28,10 @@ _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() els
 _PAIR_BITS = 20
 
 
-def item_words(data: bytes) -> list[bytes]:
-    """Lower-cased words of a UTF-8 text, without ASCII punctuation."""
-    return data.translate(_PLAIN).split()
+def plain_names(batch: list[bytes], powers: Powers) -> list[np.ndarray]:
+    """For each UTF-8 text the names of its lower-cased words, without ASCII punctuation."""
+    names, walls = named_words([data.translate(_PLAIN) for data in batch], powers)
+    return [names[start + 1 : end] for start, end in zip(walls[:-1], walls[1:], strict=True)]
 
 
 def edit_distance_inside(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
@@ -178,13 +179,13 @@ def find_benchmark_items(
     """
     spark = documents.sparkSession
     source = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    names = WordNames()
+    powers = Powers()
     items, blocks = [], []
     known = benchmark.where(F.col(item_text).isNotNull()).select(F.col(item_key).cast("long"), F.col(item_text).cast("string"))
     for item_id, value in known.distinct().toLocalIterator():
-        words = item_words(value.encode())
+        words = plain_names([value.encode()], powers)[0]
         if len(words) >= min_words:
-            items.append((item_id, names.of(words)))
+            items.append((item_id, words))
         if len(items) == block:
             blocks.append(items)
             items = []
@@ -195,13 +196,14 @@ def find_benchmark_items(
         shared = spark.sparkContext.broadcast(BenchmarkIndex(part, edit_share, repeats, places))
 
         def work(shared=shared):
-            index, names = shared.value, WordNames()
+            index, powers = shared.value, Powers()
 
             def run(batch: pa.RecordBatch) -> dict:
                 rows = [
                     (row, index.items[item][0], distance, len(index.items[item][1]), first, end)
-                    for row, data in enumerate(text_bytes(batch))
-                    for item, distance, first, end in item_matches(names.of(item_words(data)), index)
+                    for start, own in text_chunks(batch)
+                    for row, words in enumerate(plain_names(own, powers), start)
+                    for item, distance, first, end in item_matches(words, index)
                 ]
                 columns = np.array(rows, np.int64).reshape(-1, 6).T
                 return {

@@ -24,52 +24,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.words import map_batches, mixed, text_bytes
+from rankforge.llm.words import BASE, Powers, map_batches, mixed, named_words, span_names, text_bytes, text_chunks
 from rankforge.session import scratch_path
 
 #: Rounds of naming pairs. After them a symbol covers about six words.
 ROUNDS = 6
-#: Bytes of text that are named at once.
-_CHUNK = 1 << 21
-#: A byte that no UTF-8 text holds stands between documents.
-_WALL = b" \xff "
-_SPACE = np.zeros(256, bool)
-_SPACE[list(b" \t\n\v\f\r")] = True
-_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
-_BASE = 0x9E3779B97F4A7C1B
 _ROWS = "symbol long, region long, doc long, first int, count int, settled boolean"
 
 
-class Powers:
-    """Powers of an odd number modulo 2 ** 64 and of its inverse, grown as needed."""
-
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def to(self, count: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < count:
-            size = max(count, 1 << 16)
-            base, inverse = np.uint64(_BASE), np.uint64(pow(_BASE, -1, 1 << 64))
-            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(size, b))) for b in (base, inverse))
-        return self.up[:count], self.down[:count]
-
-
-def span_names(values: np.ndarray, powers: Powers):
-    """A function that names any spans [start, end) of a sequence by their content."""
-    up, down = powers.to(len(values) + 1)
-    sums = np.append(np.uint64(0), np.cumsum(values * up[:-1]))
-    return lambda start, end: mixed((sums[end] - sums[start]) * down[start])
-
-
-def named_words(batch: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Names of the words of several texts in one array, and the places of the walls around each text."""
-    data = np.frombuffer(_WALL.join([b"", *batch, b""]), np.uint8)
-    space = _SPACE[data]
-    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    return span_names(_LETTERS[data], powers)(starts, ends), np.flatnonzero(data[starts] == 0xFF)
-
-
 def symbols(names: np.ndarray, walls: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Top symbols of a sequence: their names, and the start and end of the stretch that decided each.
 
@@ -81,7 +43,7 @@ def symbols(names: np.ndarray, walls: np.ndarray, rounds: int = ROUNDS) -> tuple
     first = np.flatnonzero(np.append(True, (names[1:] != names[:-1]) | wall[1:]))
     end = np.append(first[1:], len(names))
     size = (end - first).astype(np.uint64)
-    symbol = np.where(size > 1, mixed(names[first] + size * np.uint64(_BASE)), names[first])
+    symbol = np.where(size > 1, mixed(names[first] + size * np.uint64(BASE)), names[first])
     wall, low, high = wall[first], first - 1, end + 1
     for number in range(rounds):
         left = (mixed(symbol + np.uint64(number + 1)) & np.uint64(1)).astype(bool)
@@ -124,19 +86,6 @@ def regions(names: np.ndarray, walls: np.ndarray, width: int, powers: Powers) ->
     return np.where(real, symbol[place[first]], own[first]), region, begin, count
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
-    """Texts of a batch in groups of about ``_CHUNK`` bytes, each with the row it starts at."""
-    start, size, own = 0, 0, []
-    for row, data in enumerate(text_bytes(batch)):
-        own.append(data)
-        size += len(data)
-        if size >= _CHUNK:
-            yield start, own
-            start, size, own = row + 1, 0, []
-    if own:
-        yield start, own
-
-
 def _settle(table: list[np.ndarray]) -> list[np.ndarray]:
     """Sort rows by symbol, region and document, and settle those whose region a smaller document here has."""
     order = np.lexsort((table[2], table[1], table[0]))
@@ -163,7 +112,7 @@ def _text_regions(width: int):
         for batch in batches:
             keys = batch.column("key").to_numpy()
             wanted = batch.column("wanted").to_pylist() if "wanted" in batch.schema.names else None
-            for row, own in _chunks(batch):
+            for row, own in text_chunks(batch):
                 names, walls = named_words(own, powers)
                 if wanted is None:
                     symbol, region, begin, count = regions(names, walls, width, powers)

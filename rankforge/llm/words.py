@@ -13,8 +13,14 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-#: Odd multiplier of the polynomial window hash.
-_BASE = 0x9E3779B97F4A7C15
+#: Odd multiplier of the polynomial hashes.
+BASE = 0x9E3779B97F4A7C1B
+#: Bytes of text that are named at once.
+_CHUNK = 1 << 21
+#: A byte that no UTF-8 text holds stands between documents.
+_WALL = b" \xff "
+_SPACE = np.zeros(256, bool)
+_SPACE[list(b" \t\n\v\f\r")] = True
 
 
 class WordNames(dict):
@@ -56,13 +62,13 @@ def window_names(names: np.ndarray, width: int) -> np.ndarray:
             if total is None:
                 total = block
             else:
-                power = np.uint64(pow(_BASE, size, 1 << 64))
+                power = np.uint64(pow(BASE, size, 1 << 64))
                 length = len(names) - done - size + 1
                 total = total[:length] * power + block[done : done + length]
             done += size
         if done == width:
             return mixed(total[:count])
-        power = np.uint64(pow(_BASE, size, 1 << 64))
+        power = np.uint64(pow(BASE, size, 1 << 64))
         block = block[:-size] * power + block[size:]
         size *= 2
 
@@ -97,3 +103,49 @@ def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 def text_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The column's strings in UTF-8; null counts as empty."""
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
+
+
+_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
+class Powers:
+    """Powers of an odd number modulo 2 ** 64 and of its inverse, grown as needed."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def to(self, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < count:
+            size = max(count, 1 << 16)
+            base, inverse = np.uint64(BASE), np.uint64(pow(BASE, -1, 1 << 64))
+            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(size, b))) for b in (base, inverse))
+        return self.up[:count], self.down[:count]
+
+
+def span_names(values: np.ndarray, powers: Powers):
+    """A function that names any spans [start, end) of a sequence by their content."""
+    up, down = powers.to(len(values) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(values * up[:-1]))
+    return lambda start, end: mixed((sums[end] - sums[start]) * down[start])
+
+
+def named_words(batch: list[bytes], powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the words of several texts in one array, and the places of the walls around each text."""
+    data = np.frombuffer(_WALL.join([b"", *batch, b""]), np.uint8)
+    space = _SPACE[data]
+    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
+    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
+    return span_names(_LETTERS[data], powers)(starts, ends), np.flatnonzero(data[starts] == 0xFF)
+
+
+def text_chunks(batch: pa.RecordBatch) -> Iterator[tuple[int, list[bytes]]]:
+    """Texts of a batch in groups of about ``_CHUNK`` bytes, each with the row it starts at."""
+    start, size, own = 0, 0, []
+    for row, data in enumerate(text_bytes(batch)):
+        own.append(data)
+        size += len(data)
+        if size >= _CHUNK:
+            yield start, own
+            start, size, own = row + 1, 0, []
+    if own:
+        yield start, own
