@@ -142,12 +142,12 @@ def item_matches(words: np.ndarray, index: BenchmarkIndex) -> list[tuple[int, in
         if not len(starts):
             continue
         table = size["table"]
-        for keys in walk_keys(words, starts, size):
-            low = np.searchsorted(table["key"], keys, "left")
-            high = np.searchsorted(table["key"], keys, "right")
-            for place in np.flatnonzero(high > low):
-                for item in table["item"][low[place] : high[place]]:
-                    candidates[int(item)].append(starts[place])
+        keys = walk_keys(words, starts, size)
+        low = np.searchsorted(table["key"], keys)
+        for sample, place in np.argwhere(table["key"][low.clip(max=len(table) - 1)] == keys):
+            first = low[sample, place]
+            for item in table["item"][first : np.searchsorted(table["key"], keys[sample, place], "right")]:
+                candidates[int(item)].append(starts[place])
     found = []
     for item, starts in candidates.items():
         pattern = index.items[item][1]
