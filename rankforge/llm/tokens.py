@@ -40,7 +40,7 @@ class TextIds(dict):
     for itself, any other for a space and itself.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
         super().__init__()
