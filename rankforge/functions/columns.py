@@ -44,9 +44,16 @@ def gain(rel: str | Column) -> Column:
     return F.pow(F.lit(2.0), col(rel).cast("double")) - F.lit(1.0)
 
 
+_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def numeric_text(c: str | Column) -> Column:
-    """Text read as a decimal number after trimming white space; null if it is not one."""
-    parsed = F.trim(col(c), F.lit(" \t\n\r\f")).try_cast("double")
+    """Text read as a decimal number after trimming white space; null if it is not one.
+
+    Other notations that a cast would accept, such as "7d" or "0x1p3", are not numbers.
+    """
+    text = F.trim(col(c), F.lit(" \t\n\r\f"))
+    parsed = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     non_finite = F.isnan(parsed) | (F.abs(parsed) == F.lit(float("inf")))
     return F.when(non_finite, F.lit(None).cast("double")).otherwise(parsed)
 

@@ -27,15 +27,17 @@ def add_relevance(df: DataFrame) -> DataFrame:
     return df.withColumn("relevance", relevance())
 
 
-def downcast(df: DataFrame) -> DataFrame:
-    """Every double to float and every bigint to int, to halve memory.
+def downcast(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every double to float and every bigint to int, to halve memory, but for the ``keep`` columns.
 
     Values outside the 32-bit integer range raise an error under ANSI mode
-    rather than wrapping silently.
+    rather than wrapping silently, so wide identifiers belong in ``keep``.
     """
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.DoubleType):
+        if f.name in keep:
+            cols.append(F.col(f.name))
+        elif isinstance(f.dataType, T.DoubleType):
             cols.append(F.col(f.name).cast("float").alias(f.name))
         elif isinstance(f.dataType, T.LongType):
             cols.append(F.col(f.name).cast("int").alias(f.name))

@@ -100,7 +100,7 @@ TUNED_RANKER = {
 NOTEBOOK_RANKER = {
     "max_rounds": 3000,
     "learning_rate": 0.02,
-    "max_depth": 7,
+    "max_depth": None,
     "max_leaves": 127,
     "min_leaf_rows": 50,
     "min_split_gain": 0.0,

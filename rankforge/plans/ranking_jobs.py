@@ -6,7 +6,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -205,16 +204,21 @@ def tuned_params(**overrides) -> RankerParams:
     return RankerParams(**p)
 
 
-def _model_path(spark: SparkSession, name: str, base_dir: str, params: RankerParams, features: list[str]) -> str:
-    """A stable model location under the shared checkpoint folder, so a stopped
-    run resumes and later reports reuse the fitted model."""
-    digest = hashlib.sha1(
-        json.dumps([__version__, os.path.abspath(base_dir), params.__dict__, features], sort_keys=True).encode()
-    ).hexdigest()[:16]
-    base = checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(os.path.dirname(base.rstrip("/")), "models", f"{name}-{digest}")
+def _fingerprint(rows: DataFrame) -> list[int]:
+    """Row count and an order-free checksum of all values."""
+    row = rows.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*rows.columns)), F.sum(F.xxhash64(*rows.columns) % (1 << 31))).first()
+    return [int(x or 0) for x in row]
+
+
+def model_path(spark: SparkSession, name: str, log_rows: DataFrame, params: RankerParams, features: list[str]) -> str:
+    """A model location in the shared folder, named by the labelled log's content and the settings.
+
+    A stopped run resumes from it and later reports reuse the fitted model; a changed log
+    gets a model of its own.
+    """
+    known = [__version__, _fingerprint(log_rows), params.__dict__, features]
+    digest = hashlib.sha1(json.dumps(known, sort_keys=True).encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/').rpartition('/')[0]}/models/{name}-{digest}"
 
 
 def _holdout_frame(spark: SparkSession, base_dir: str):
@@ -231,9 +235,9 @@ def fit_holdout_ranker(spark: SparkSession, base_dir: str) -> tuple[Ensemble, Da
     whose id is not a multiple of 5 and evaluated on the others."""
     train, test, features, df = _holdout_frame(spark, base_dir)
     params = tuned_params(early_stopping=50)
-    path = _model_path(spark, "holdout_ranker", base_dir, params, features)
+    path = model_path(spark, "holdout_ranker", train, params, features)
     saved = load_ensemble(spark, path)
-    if saved is not None and saved.features == features and _complete(saved, params):
+    if saved is not None and _complete(saved, params):
         return saved, df, test
     return train_lambdamart(df, features, params, valid="held", model_path=path), df, test
 
@@ -276,10 +280,6 @@ def feature_importance(spark: SparkSession, base_dir: str, out_path: str | None
     return imp
 
 
-def report_split_counts(df: DataFrame) -> None:
-    report("fold sizes", df.groupBy("fold").count())
-
-
 def _matrix_audit_sql() -> str:
     from rankforge.sources.logs import TEST_SCHEMA, TRAIN_SCHEMA
 

@@ -59,13 +59,13 @@ def test_global_ordinal_is_dense(spark):
     assert [r["k"] for r in got] == sorted(r["k"] for r in got)
 
 
-@pytest.mark.parametrize("full_block_limit", [256, 0])
-def test_svd_reproduces_best_low_rank(spark, full_block_limit):
-    # 256: the block spans the whole 40-column side; 0: an oversampled block of 35 vectors.
+@pytest.mark.parametrize("block", [128, 35])
+def test_svd_reproduces_best_low_rank(spark, block):
+    # 128: the block spans the whole 40-column side; 35: it takes several steps.
     rng = np.random.default_rng(7)
     rows = [(int(i), int(j), float(rng.integers(1, 6))) for i in range(60) for j in range(40) if rng.random() < 0.2]
     cells = spark.createDataFrame(rows, "r long, c long, value double")
-    res = truncated_svd(cells, "r", "c", 5, full_block_limit=full_block_limit)
+    res = truncated_svd(cells, "r", "c", 5, block=block)
     a = np.zeros((60, 40))
     for i, j, v in rows:
         a[i, j] = v
