@@ -67,6 +67,7 @@ def exact_quantiles(
     keys: list[str] | tuple[str, ...] = (),
     buckets: int = 1024,
     bracket_limit: int = 2000,
+    max_passes: int = 12,
 ) -> dict[tuple, list[float]]:
     """Exact interpolated quantiles of ``value_col`` per group of ``keys``.
 
@@ -96,8 +97,10 @@ def exact_quantiles(
             for j, j2, _ in targets:
                 for pos in (j, j2):
                     brackets[(k, pos)] = (r["lo"], r["hi"], 0, r["d"])
-        # A wide bracket's smallest and largest values fall into different buckets, so every pass narrows it.
-        while open_items := [it for it in brackets if it not in found]:
+        for _ in range(max_passes):
+            open_items = [it for it in brackets if it not in found]
+            if not open_items:
+                break
             for it in open_items:
                 lo, hi, _, _ = brackets[it]
                 if lo == hi:
@@ -109,6 +112,9 @@ def exact_quantiles(
                 _finish(spark, counts, small, brackets, found)
             if large:
                 _narrow(spark, counts, large, brackets, buckets)
+        missing = [it for it in brackets if it not in found]
+        if missing:
+            raise RuntimeError(f"quantile selection did not converge for {len(missing)} targets")
         result = {}
         for k, targets in plan.items():
             values = []
