@@ -21,9 +21,9 @@ def _fold(key: str, folds: int) -> Column:
 
 def score_text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, learned from the labelled ones outside the held-out third."""
-    featured = preference.text_features(_table(spark, base_dir, "documents")).withColumn(
-        "held_out", _fold("doc_id", 3) == 1
-    )
+    path = scratch_path(spark, "quality-features")  # written once: counting, fitting and scoring all read them
+    preference.text_features(_table(spark, base_dir, "documents")).write.parquet(path)
+    featured = spark.read.parquet(path).withColumn("held_out", _fold("doc_id", 3) == 1)
     labels = _table(spark, base_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("label"))
     model = preference.fit_preferences(featured.where("not held_out").join(labels, "doc_id"))
     return preference.score_quality(featured, model, ["doc_id", "held_out"])
