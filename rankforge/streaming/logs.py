@@ -15,6 +15,7 @@ same totals.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,13 +58,37 @@ def dedup_batch(batch: DataFrame, id_col: str = "row_id") -> DataFrame:
     return batch.groupBy(*cols).agg(F.min(id_col).alias(id_col)).select(id_col, *cols)
 
 
+def _unwritten(lines: DataFrame, batch_id: int, out_path: str, id_col: str = "row_id") -> DataFrame:
+    """Lines with their digest, without those that an earlier batch wrote under a smaller id.
+
+    Only ids and digests of the table are read. The batch's own partition is left
+    out, so a replayed batch gives the same lines again.
+    """
+    marked = lines.withColumn(
+        "line_digest", F.unhex(F.sha2(F.to_json(F.struct(*_line_columns(lines.schema, id_col))), 256))
+    )
+    if batch_id == 0:
+        return marked
+    written = (
+        lines.sparkSession.read.schema(f"{id_col} long, line_digest binary, batch_id long").parquet(out_path)
+        .where(F.col("batch_id") < batch_id)
+        .select(F.col("line_digest").alias("seen"), F.col(id_col).alias("seen_id"))
+    )
+    repeats = (F.col("line_digest") == F.col("seen")) & (F.col("seen_id") <= F.col(id_col))
+    return marked.join(written, repeats, "left_anti")
+
+
 def start_dedup_stream(spark: SparkSession, source_path: str, out_path: str, checkpoint: str,
                        files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the repeated-line removal stream; returns the running query."""
+    """Start the repeated-line removal stream; returns the running query.
+
+    A line that the table already has is not written again, unless it arrives with a
+    smaller id; ``read_dedup_table`` then keeps the smaller one.
+    """
     stream = read_log_stream(spark, source_path, files_per_trigger=files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(dedup_batch(batch), batch_id, out_path)
+        _write_batch(_unwritten(dedup_batch(batch), batch_id, out_path), batch_id, out_path)
 
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -145,12 +170,18 @@ def upsert_daily_totals(log: DataFrame, table_path: str, days: list | None = Non
 
     The table is partitioned by day and each run replaces exactly the day
     partitions it computes, so rerunning a day leaves the table unchanged and
-    days may be processed in any order.
+    days may be processed in any order. Each day's rows are brought together before
+    they are written, so a day has few files; a very large day is split again.
     """
     rows = log
     if days is not None:
+        if not days:
+            return
+        # The range reaches the scan, which then skips files of other days.
+        first, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (min(days), max(days) + timedelta(days=1)))
+        rows = rows.where((F.col("date_time") >= first) & (F.col("date_time") < end))
         rows = rows.where(F.to_date("date_time").isin(list(days)))
-    totals = daily_totals(rows)
+    totals = daily_totals(rows).hint("rebalance", F.col("search_date"))
     (
         totals.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

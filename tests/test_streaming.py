@@ -33,6 +33,18 @@ def test_dedup_stream_resumes_without_loss_or_repeats(spark, sf_small):
     assert got.count() < log.count()
 
 
+def test_repeats_in_later_batches_are_not_written_again(spark, sf_small):
+    first = read_search_log(spark, sf_small).orderBy("row_id").limit(40)
+    later = first.withColumn("row_id", F.col("row_id") + 1_000_000_000)
+    root = tempfile.mkdtemp(prefix="rankforge-stream-")
+    src, out, ckpt = (os.path.join(root, name) for name in ("src", "out", "ckpt"))
+    for part in (first, later):
+        part.coalesce(1).write.mode("append").parquet(src)
+        st.start_dedup_stream(spark, src, out, ckpt).awaitTermination()
+    want = st.dedup_batch(first).select(*first.columns)
+    assert _rows(spark.read.parquet(out).select(*first.columns)) == _rows(want)
+
+
 def test_totals_stream_matches_batch_totals(spark, sf_small):
     log = read_search_log(spark, sf_small)
     root = tempfile.mkdtemp(prefix="rankforge-totals-")
@@ -54,3 +66,11 @@ def test_daily_upsert_is_idempotent_in_any_order(spark, sf_small):
     st.upsert_daily_totals(log, path, days[:3])
     got = st.read_daily_totals(spark, path)
     assert _rows(got) == _rows(st.daily_totals(log))
+
+
+def test_daily_upsert_writes_one_file_for_a_small_day(spark, sf_small):
+    log = read_search_log(spark, sf_small).repartition(6)
+    path = os.path.join(tempfile.mkdtemp(prefix="rankforge-daily-"), "t")
+    st.upsert_daily_totals(log, path)
+    files = spark.read.parquet(path).select("search_date", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("search_date").count().where("count > 1").count() == 0
