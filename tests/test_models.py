@@ -110,7 +110,8 @@ def test_ranker_beats_row_order_and_ignores_partitioning(spark, sf_small):
     df = log.withColumn("relevance", relevance()).withColumn("held", (F.col("srch_id") % 5 == 0).cast("int"))
     feats = ["price_usd", "prop_starrating", "prop_review_score", "prop_location_score1", "prop_location_score2",
              "promotion_flag", "prop_log_historical_price", "random_bool"]
-    p = RankerParams(max_rounds=8, learning_rate=0.1, max_depth=4, max_leaves=16, min_leaf_rows=20, l2=1.0)
+    p = RankerParams(max_rounds=8, learning_rate=0.1, max_depth=4, max_leaves=16, min_leaf_rows=20, l2=1.0,
+                     feature_fraction=0.8, checkpoint_every=3, early_stopping=6)
     m1 = train_lambdamart(df, feats, p, valid="held", partitions=1)
     m3 = train_lambdamart(df, feats, p, valid="held", partitions=3)
     assert [t["feature"] for t in m1.trees] == [t["feature"] for t in m3.trees]
