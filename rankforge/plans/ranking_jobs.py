@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -230,11 +231,11 @@ def _holdout_frame(spark: SparkSession, base_dir: str):
     return train, test, features, df
 
 
-def fit_holdout_ranker(spark: SparkSession, base_dir: str) -> tuple[Ensemble, DataFrame, DataFrame]:
+def fit_holdout_ranker(spark: SparkSession, base_dir: str, **settings) -> tuple[Ensemble, DataFrame, DataFrame]:
     """LambdaMART (tuned settings, early stopping after 50 rounds) trained on searches
-    whose id is not a multiple of 5 and evaluated on the others."""
+    whose id is not a multiple of 5 and evaluated on the others; ``settings`` replace tuned ones."""
     train, test, features, df = _holdout_frame(spark, base_dir)
-    params = tuned_params(early_stopping=50)
+    params = tuned_params(**{"early_stopping": 50, **settings})
     path = model_path(spark, "holdout_ranker", train, params, features)
     saved = load_ensemble(spark, path)
     if saved is not None and _complete(saved, params):
@@ -263,6 +264,31 @@ def training_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, ndcg_at_5 double, is_best boolean")
 
 
+#: Pairs of depth and learning rate that are compared unless others are given.
+CANDIDATES = ((5, 0.01536), (5, 0.05), (7, 0.01536), (7, 0.05))
+
+
+def tune_ranker(
+    spark: SparkSession, base_dir: str, candidates: Sequence[tuple[int, float]] = CANDIDATES, out_path: str | None = None
+) -> DataFrame:
+    """Train one ranker for each pair of depth and learning rate and compare them on held-out searches.
+
+    The best has the highest held-out NDCG@5; ties go to fewer rounds, then the smaller
+    depth and rate. Its settings are also written as JSON for later training. Each
+    candidate's model is saved, so a stopped comparison goes on where it was.
+    """
+    rows = []
+    for depth, rate in dict.fromkeys(candidates):
+        model, _, _ = fit_holdout_ranker(spark, base_dir, max_depth=depth, learning_rate=rate)
+        rows.append((depth, rate, model.best_round, model.curve[model.best_round - 1]))
+    best = min(rows, key=lambda r: (-r[3], r[2], r[0], r[1]))
+    path = out_path or scratch_path(spark, "best_settings")
+    columns = "max_depth int, learning_rate double, best_round int, ndcg_at_5 double"
+    spark.createDataFrame([best], columns).write.json(path)
+    log.info("best settings written to %s", path)
+    return spark.createDataFrame([(*r, r == best) for r in rows], columns + ", is_best boolean")
+
+
 def score_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unlabelled rows scored by the held-out ranker's trees up to its best round."""
     model, _, test = fit_holdout_ranker(spark, base_dir)

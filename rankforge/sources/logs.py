@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,26 +87,44 @@ def read_ranker_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ranker_scores")
 
 
+def _typed_text(field: T.StructField) -> Column:
+    """A text column read as its declared type; a value of another type fails the query."""
+    text = F.when(~F.col(field.name).isin("NULL", ""), F.col(field.name))
+    if field.dataType == T.StringType():
+        return text.alias(field.name)
+    value = text.try_cast(field.dataType)
+    if field.dataType == T.DoubleType():
+        value = F.when(text.isin("NaN", "Infinity", "-Infinity"), value).otherwise(numeric_text(text))
+    problem = F.concat(F.lit(f"{field.name} is not of type {field.dataType.simpleString()}: "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(problem)).otherwise(value).alias(field.name)
+
+
 def read_log_csv(spark: SparkSession, path: str, labelled: bool = True) -> DataFrame:
-    """A header CSV impression log with declared types; the text ``NULL`` and empty
-    fields are missing values. ``position`` stays text, to be coerced later."""
+    """An impression log from comma-separated text with declared types.
+
+    Columns are found by the names in the header. ``NULL`` and empty fields are missing
+    values; quoted values may hold commas, doubled quotes and line breaks, so a file is
+    read by one task, and a large log should come in many files. ``position`` stays
+    text, to be coerced later. A missing column raises at once, a value of the wrong
+    type when the rows are read.
+    """
     schema = TRAIN_SCHEMA if labelled else TEST_SCHEMA
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("nullValue", "NULL")
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
+    text = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    check_columns(text, schema, "labelled log" if labelled else "unlabelled log")
+    return text.select(*[_typed_text(f) for f in schema.fields])
+
+
+def check_columns(df: DataFrame, declared: T.StructType, what: str) -> None:
+    """Raise if a declared column is absent."""
+    missing = [name for name in declared.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
 
 
 def check_schema(df: DataFrame, declared: T.StructType, what: str) -> None:
     """Raise if a declared column is absent or has another type."""
+    check_columns(df, declared, what)
     actual = {f.name: f.dataType for f in df.schema.fields}
-    missing = [f.name for f in declared.fields if f.name not in actual]
-    if missing:
-        raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
     wrong = [
         f"{f.name} is {actual[f.name].simpleString()}, expected {f.dataType.simpleString()}"
         for f in declared.fields
@@ -132,17 +150,14 @@ def typed_test_log(raw: DataFrame) -> DataFrame:
     return raw.select(*[f.name for f in TEST_SCHEMA.fields])
 
 
-def ingest_logs(
-    spark: SparkSession, train_path: str, test_path: str, out_dir: str
-) -> tuple[DataFrame, DataFrame]:
-    """Read both raw logs, check them, coerce position and write typed tables.
+def ingest_logs(train_raw: DataFrame, test_raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check both raw logs, coerce position and write typed tables.
 
     Both inputs are validated before anything is written, so a missing label
     column or a type mismatch fails the job with no output. Returns the written
     tables read back.
     """
-    train_raw = spark.read.parquet(train_path)
-    test_raw = spark.read.parquet(test_path)
+    spark = train_raw.sparkSession
     train = typed_search_log(train_raw)
     test = typed_test_log(test_raw)
     train_out = os.path.join(out_dir, "search_log_typed.parquet")
@@ -152,6 +167,11 @@ def ingest_logs(
     return spark.read.parquet(train_out), spark.read.parquet(test_out)
 
 
+def check_values(log: DataFrame) -> None:
+    """Read every value of a log once, so that one of the wrong type fails before anything is written."""
+    log.agg(F.bit_xor(F.xxhash64(*log.columns))).collect()
+
+
 def first_rows(log: DataFrame, n: int = 500_000, order_key: str = "row_id") -> DataFrame:
     """The ``n`` lines with the smallest ``row_id``: a trial-run slice of the log.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.columns import numeric_text
 from rankforge.operators.ranker import Ensemble, RankerParams, _save, grow_tree, load_ensemble
-from rankforge.plans import report_jobs, table_jobs
+from rankforge.plans import ranking_jobs, report_jobs, table_jobs
 from rankforge.plans.ranking_jobs import model_path
 
 
@@ -104,3 +104,39 @@ def test_trees_without_a_depth_grow_to_their_leaves(depth, leaves):
 
     tree = grow_tree(histogram, 1, [list(map(float, bins[1:]))], 0, params)
     assert tree["feature"].count(-1) == leaves
+
+
+def test_csv_logs_become_the_same_typed_tables(spark, sf_small, tmp_path):
+    paths = {}
+    for name in ("search_log", "test_log"):
+        rows = spark.read.parquet(os.path.join(sf_small, f"{name}.parquet"))
+        if name == "search_log":  # a made-up position whose text needs quotes
+            rows = rows.withColumn("position", F.when(F.col("row_id") % 7 == 0, F.lit('a,"b"\nc')).otherwise(F.col("position")))
+        rows.write.parquet(f"{tmp_path}/tables/{name}.parquet")
+        paths[name] = f"{tmp_path}/{name}"
+        rows.select(*reversed(rows.columns)).write.csv(paths[name], header=True, nullValue="NULL", escape='"')
+    got = table_jobs.ingest_csv_logs(spark, paths["search_log"], paths["test_log"], f"{tmp_path}/out")
+    want = table_jobs.ingest_search_logs(spark, f"{tmp_path}/tables")
+    assert got.dtypes == want.dtypes and got.count() == want.count()
+    assert got.exceptAll(want).isEmpty()
+    test = spark.read.parquet(f"{tmp_path}/out/test_log_typed.parquet")
+    assert test.exceptAll(spark.read.parquet(f"{tmp_path}/tables/test_log.parquet")).isEmpty()
+
+
+def test_bad_csv_logs_write_nothing(spark, sf_small, tmp_path):
+    log = spark.read.parquet(os.path.join(sf_small, "search_log.parquet")).limit(20)
+    log.write.csv(f"{tmp_path}/good", header=True, nullValue="NULL")
+    log.drop("click_bool").write.csv(f"{tmp_path}/short", header=True, nullValue="NULL")
+    log.withColumn("price_usd", F.lit("7d")).write.csv(f"{tmp_path}/wrong", header=True, nullValue="NULL")
+    for train, test, message in (("short", "good", "click_bool"), ("wrong", "good", "price_usd"), ("good", "wrong", "price_usd")):
+        with pytest.raises(Exception, match=message):
+            table_jobs.ingest_csv_logs(spark, f"{tmp_path}/{train}", f"{tmp_path}/{test}", f"{tmp_path}/out")
+        assert not os.path.exists(f"{tmp_path}/out")
+
+
+def test_tuning_names_one_best_setting(spark, sf_small, tmp_path):
+    rows = ranking_jobs.tune_ranker(spark, sf_small, [(2, 0.3), (3, 0.3)], f"{tmp_path}/best").collect()
+    best = [r for r in rows if r.is_best]
+    assert [(r.max_depth, r.learning_rate) for r in rows] == [(2, 0.3), (3, 0.3)] and len(best) == 1
+    assert best[0].ndcg_at_5 == max(r.ndcg_at_5 for r in rows) and all(r.best_round >= 1 for r in rows)
+    assert spark.read.json(f"{tmp_path}/best").first().max_depth == best[0].max_depth
