@@ -1,18 +1,19 @@
 """Find benchmark items inside documents, also with small edits.
 
 Words are the symbols. An item is present where a window of the document is within the
-edit limit of it. A random walk over a window (it emits the word it stands on and stays
-or moves on by a random bit of that word) turns edits into differing places, so windows
-close in edit distance agree in most sampled places of their walks. Windows of an item's
-size that agree with it in all places of some sample are then checked exactly.
+edit limit of it. Each item is cut into one piece more than the limit, so such a window
+holds at least one piece unedited, whatever the edits are. Pieces are looked up in the
+documents, and the stretches that an item could fill around one are then checked exactly;
+no match within the limit is lost.
 
-Only windows that hold enough word pairs of the benchmark are walked: an edit destroys
-at most two pairs, so a window without them cannot be within the limit.
+Only stretches that hold enough word pairs of the benchmark are checked: an edit destroys
+at most two pairs, so a stretch without them cannot be within the limit.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,12 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.words import Powers, map_batches, mixed, named_words, text_chunks, window_names
+from rankforge.llm.words import Powers, map_batches, named_words, text_chunks, window_names
 
 #: A-Z to lower case, other ASCII characters that are no letters or digits to a space.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-#: Bits of a word pair's name that a first look-up uses.
-_PAIR_BITS = 20
+#: Bits of a name that a first look-up uses.
+_NAME_BITS = 20
+#: Words of a piece that are looked up; longer pieces are known by their first ones.
+_PIECE = 8
+#: Finds of pieces that are handled at once.
+_FINDS = 1 << 20
 
 
 def plain_names(batch: list[bytes], powers: Powers) -> list[np.ndarray]:
@@ -59,114 +64,97 @@ def edit_distance_inside(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+class NameSet:
+    """Sorted 64-bit names, with a table of their first bits that rules out most others."""
+
+    def __init__(self, names: np.ndarray):
+        self.names = np.sort(names)
+        self.bits = np.zeros(1 << _NAME_BITS, bool)
+        self.bits[self.names >> np.uint64(64 - _NAME_BITS)] = True
+
+    def find(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of the known ones among the given names, and the range of each in the sorted names."""
+        hits = np.flatnonzero(self.bits[names >> np.uint64(64 - _NAME_BITS)])
+        low, high = (np.searchsorted(self.names, names[hits], side) for side in ("left", "right"))
+        known = high > low
+        return hits[known], low[known], high[known]
+
+
 @dataclass
 class BenchmarkIndex:
-    """Items as word names, their word pairs, and the sampled walk places of each size class.
-
-    Items with lengths from one power of two up to the next form a class and are walked together.
-    """
+    """Items as word names, their word pairs, and their pieces by the number of words looked up."""
 
     items: list[tuple[int, np.ndarray]]
     edit_share: float
-    repeats: int
-    places: int
-    pairs: np.ndarray = field(init=False)
-    pair_bits: np.ndarray = field(init=False)
-    classes: list[dict] = field(init=False)
+    lengths: np.ndarray = field(init=False)
+    limits: np.ndarray = field(init=False)
+    pairs: NameSet = field(init=False)
+    pieces: dict[int, tuple[NameSet, np.ndarray, np.ndarray]] = field(init=False)
 
     def __post_init__(self) -> None:
-        found = [window_names(words, 2) for _, words in self.items]
-        self.pairs = np.unique(np.concatenate([np.empty(0, np.uint64), *found]))
-        self.pair_bits = np.zeros(1 << _PAIR_BITS, bool)
-        self.pair_bits[self.pairs >> np.uint64(64 - _PAIR_BITS)] = True
-        by_size: dict[int, list[int]] = defaultdict(list)
+        self.lengths = np.array([len(words) for _, words in self.items], np.int64)
+        self.limits = np.array([self.limit(len(words)) for _, words in self.items], np.int64)
+        self.pairs = NameSet(np.unique(np.concatenate([np.empty(0, np.uint64), *(window_names(words, 2) for _, words in self.items)])))
+        found: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
         for i, (_, words) in enumerate(self.items):
-            by_size[len(words).bit_length()].append(i)
-        self.classes = []
-        rng = np.random.default_rng(11)
-        for size, members in sorted(by_size.items()):
-            lengths = [len(self.items[i][1]) for i in members]
-            shortest, longest = min(lengths), max(lengths)
-            steps = 2 * shortest  # half of the steps move on, so the walk covers the shortest item
-            samples = np.sort(np.array([rng.choice(steps, min(self.places, steps), replace=False) for _ in range(self.repeats)]))
-            # Every second sample looks at the first half only: fewer edits lie before its places.
-            samples[1::2] //= 2
-            own = {
-                "span": longest + self.limit(longest), "samples": samples, "steps": steps,
-                "needed": min(n - 1 - 2 * self.limit(n) for n in lengths),
-            }
-            keys = [(walk_keys(self.items[i][1], np.zeros(1, np.int64), own), i) for i in members]
-            table = np.array([(int(key), i) for k, i in keys for key in k[:, 0]], dtype=[("key", "u8"), ("item", "i8")])
-            own["table"] = np.sort(table, order=["key", "item"])
-            self.classes.append(own)
+            count = int(self.limits[i]) + 1
+            width = min(len(words) // count, _PIECE)
+            names = window_names(words, width)
+            found[width] += [(int(names[at]), i, at) for at in (j * len(words) // count for j in range(count))]
+        self.pieces = {}
+        for width, rows in found.items():
+            names, items, places = (np.array(c, kind) for c, kind in zip(zip(*sorted(rows), strict=True), ("u8", "i8", "i8"), strict=True))
+            self.pieces[width] = NameSet(names), items, places
 
     def limit(self, length: int) -> int:
         """Edits allowed in an item of so many words."""
         return int(self.edit_share * length)
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: dict) -> np.ndarray:
-    """For each sample, one key per start: the sample's number and the words on its places."""
-    padded = np.append(words, np.zeros(1, np.uint64))
-    at, end = starts.copy(), len(words)
-    samples = size["samples"]
-    keys = np.repeat(np.arange(1, len(samples) + 1, dtype=np.uint64)[:, None], len(starts), axis=1)
-    for step in range(size["steps"]):
-        word = padded[at]
-        for r in np.flatnonzero((samples == step).any(axis=1)):
-            keys[r] = mixed(keys[r] * np.uint64(0x100000001B3) + word)
-        moves = mixed(word + np.uint64(step + 1)) & np.uint64(1)
-        at = np.minimum(at + moves.astype(np.int64), end)
-    return keys
+def stretches(words: np.ndarray, index: BenchmarkIndex) -> Iterator[tuple[int, int, int]]:
+    """Stretches of a document that could hold an item: (item's place in the index, first word, end)."""
+    count = None
+    for width, (names, items, places) in index.pieces.items():
+        hits, low, high = names.find(window_names(words, width))
+        if not len(hits):
+            continue
+        if count is None:
+            count = np.zeros(len(words) + 1, np.int64)
+            count[index.pairs.find(window_names(words, 2))[0] + 1] = 1
+            count = np.cumsum(count)
+        total = np.cumsum(high - low)
+        cuts = np.searchsorted(total, np.arange(_FINDS, total[-1], _FINDS))
+        for own in np.split(np.arange(len(hits)), np.unique(cuts)):
+            sizes = high[own] - low[own]
+            ends = np.cumsum(sizes)
+            entry = np.arange(sizes.sum()) + np.repeat(low[own] - (ends - sizes), sizes)
+            item = items[entry]
+            start = np.repeat(hits[own], sizes) - places[entry]
+            limit, length = index.limits[item], index.lengths[item]
+            first, end = np.maximum(start - limit, 0), np.minimum(start + length + limit, len(words))
+            full = count[end] - count[first] >= length - 1 - 2 * limit
+            item, first, end = item[full], first[full], end[full]
+            order = np.lexsort((end, first, item))
+            item, first, end = item[order], first[order], end[order]
+            # Stretches of one item that overlap are checked as one.
+            opens = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (first[1:] > end[:-1]))[: len(item)])
+            closes = np.append(opens[1:], len(item))[: len(opens)] - 1
+            yield from zip(item[opens].tolist(), first[opens].tolist(), end[closes].tolist(), strict=True)
 
 
 def item_matches(words: np.ndarray, index: BenchmarkIndex) -> list[tuple[int, int, int, int]]:
     """Items present in a document: (item's place in the index, distance, first word, end)."""
-    if len(words) < 2 or not index.items:
-        return []
-    pairs = window_names(words, 2)
-    hits = np.flatnonzero(index.pair_bits[pairs >> np.uint64(64 - _PAIR_BITS)])
-    if len(hits):
-        near = np.searchsorted(index.pairs, pairs[hits]).clip(max=len(index.pairs) - 1)
-        hits = hits[index.pairs[near] == pairs[hits]]
-    if not len(hits):
-        return []
-    count = np.zeros(len(words) + 1, np.int64)
-    count[hits + 1] = 1
-    count = np.cumsum(count)
-    candidates: dict[int, list[np.ndarray]] = defaultdict(list)
-    for size in index.classes:
-        starts = np.arange(len(words))
-        ends = np.minimum(starts + size["span"], len(words))
-        starts = starts[count[ends] - count[starts] >= max(size["needed"], 1)]
-        if not len(starts):
-            continue
-        table = size["table"]
-        keys = walk_keys(words, starts, size)
-        low = np.searchsorted(table["key"], keys)
-        for sample, place in np.argwhere(table["key"][low.clip(max=len(table) - 1)] == keys):
-            first = low[sample, place]
-            for item in table["item"][first : np.searchsorted(table["key"], keys[sample, place], "right")]:
-                candidates[int(item)].append(starts[place])
-    found = []
-    for item, starts in candidates.items():
+    best: dict[int, tuple[int, int, int, int]] = {}
+    for item, first, end in stretches(words, index):
         pattern = index.items[item][1]
-        limit, best = index.limit(len(pattern)), None
-        reach, done = len(pattern) + 2 * limit, -1
-        for start in np.unique(starts):
-            if start < done:
-                continue
-            low, done = max(0, start - limit), start + max(1, limit)
-            distance, end = edit_distance_inside(pattern, words[low : done + reach])
-            if distance <= limit and (best is None or distance < best[1]):
-                best = (item, distance, max(0, int(low + end - len(pattern))), int(low + end))
-        if best:
-            found.append(best)
-    return found
+        distance, last = edit_distance_inside(pattern, words[first:end])
+        if distance <= index.limits[item] and (item not in best or distance < best[item][1]):
+            best[item] = (item, distance, max(0, first + last - len(pattern)), first + last)
+    return list(best.values())
 
 
 def find_benchmark_items(
-    documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, min_words: int = 8, repeats: int = 24, places: int = 3,
+    documents: DataFrame, benchmark: DataFrame, edit_share: float = 0.2, min_words: int = 8,
     block: int = 20_000, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text",
 ) -> DataFrame:
     """Pairs of a document and a benchmark item it holds, with at most ``edit_share`` of the item's words edited.
@@ -193,7 +181,7 @@ def find_benchmark_items(
     schema = f"key {kind}, item_id long, distance int, item_words int, first_word int, end_word int"
     found = None
     for part in [*blocks, items]:
-        shared = spark.sparkContext.broadcast(BenchmarkIndex(part, edit_share, repeats, places))
+        shared = spark.sparkContext.broadcast(BenchmarkIndex(part, edit_share))
 
         def work(shared=shared):
             index, powers = shared.value, Powers()

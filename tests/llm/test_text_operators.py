@@ -156,6 +156,25 @@ def test_benchmark_items_are_found_with_edits(spark, odd, none):
     assert decontaminate.find_benchmark_items(odd, benchmark.limit(0)).count() == 0
 
 
+def test_long_benchmark_items_are_found_with_all_allowed_edits(spark):
+    rng, vocabulary = random.Random(18), [f"w{i}" for i in range(3000)]
+    items = [[rng.choice(vocabulary) for _ in range(size)] for size in (8, 14, 15, 40, 63, 64, 120, 200, 400, 700)]
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    texts, planted = [], set()
+    for i, item in enumerate(items):
+        for kinds in ("change", "insert", "delete", "change insert delete"):
+            for _ in range(3):
+                words = list(item)
+                for _ in range(len(item) // 5):
+                    kind, at = rng.choice(kinds.split()), rng.randrange(len(words))
+                    words[at : at + (kind != "insert")] = [] if kind == "delete" else [rng.choice(vocabulary)]
+                planted.add((len(texts), i))
+                texts.append(" ".join([rng.choice(vocabulary) for _ in range(60)] + words + [rng.choice(vocabulary) for _ in range(30)]))
+    found = decontaminate.find_benchmark_items(make(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == planted
+    assert all(r.distance <= r.item_words // 5 for r in found)
+
+
 def test_secrets(spark, odd, none):
     # Made-up credentials for the test.
     text = 'É api_key = "abcd1234efgh" and PASSWORD: short, AKIA' + "Z9" * 8 + " then " + "0f" * 20
