@@ -211,6 +211,21 @@ def test_secret_model_finds_new_kinds_and_masks(spark):
     assert rows[1].text is None and rows[2].text == "plain"
 
 
+def test_secrets_inside_long_tokens(spark):
+    rng = random.Random(19)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    texts = [" ".join([*prose(i, 20), "".join(prose(1000 + i, 4)), *prose(i, 5)]) for i in range(400)]
+    model = secret_scan.fit_secret_model(secret_scan.labelled_findings(make(spark, texts)))
+    keys = ["".join(rng.choice(letters) for _ in range(rng.randint(24, 40))) for _ in range(80)]  # made-up credentials
+    paths = ["/".join(prose(2000 + i, 12)) for i in range(160)]
+    inside = [f"see {paths[i]}/{key}/{paths[i + 80]} now" for i, key in enumerate(keys[:40])]
+    beside = [f"see {'0f' * 20}/{key} now" for key in keys[40:]]  # a pattern finds the first part only
+    rows = secret_scan.redact(make(spark, inside + beside + [f"see {path} now" for path in paths]), model).orderBy("doc_id").collect()
+    assert sum(key in r.text for key, r in zip(keys[:40], rows[:40], strict=True)) <= 2
+    assert sum(key in r.text for key, r in zip(keys[40:], rows[40:80], strict=True)) <= 2
+    assert sum("[removed]" in r.text for r in rows[80:]) <= 8
+
+
 def test_language_on_held_out_texts(spark, none):
     words = {"aa": "the and with under house water", "bb": "der und mit unter haus wasser", "cc": "le et avec sous maison eau"}
     rng = random.Random(2)
