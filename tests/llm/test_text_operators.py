@@ -226,6 +226,17 @@ def test_secrets_inside_long_tokens(spark):
     assert sum("[removed]" in r.text for r in rows[80:]) <= 8
 
 
+def test_secrets_that_look_like_words_are_found_at_the_stated_recall(spark):
+    def shown(seed):
+        return next(secret_scan.windows(" ".join(["".join(prose(seed, 4)), *prose(seed, 2)]), 0, len("".join(prose(seed, 4)))))
+
+    # Made-up passphrases: nothing tells them from the ordinary tokens, which are more.
+    rows = [(bytearray(shown(i)), int(i % 5 == 0)) for i in range(3000)]
+    model = secret_scan.fit_secret_model(spark.createDataFrame(rows, "window binary, label int"))
+    assert np.mean(model.probabilities([shown(i) for i in range(5000, 5400)]) >= model.threshold) >= 0.9
+    assert 0 < model.precision < 1
+
+
 def test_language_on_held_out_texts(spark, none):
     words = {"aa": "the and with under house water", "bb": "der und mit unter haus wasser", "cc": "le et avec sous maison eau"}
     rng = random.Random(2)
