@@ -25,8 +25,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter and those in none of the tagged languages."""
+    """Drop documents without a letter and, if any document is tagged, those in none of the tagged languages."""
     model = language.fit_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict_language(docs, model)
     unknown = (F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SCORE)
     return _without(docs, found.where(unknown))

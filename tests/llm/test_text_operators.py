@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rankforge.llm import decontaminate, language, packing, preference, rans, repeats, rules, secret_scan, simhash, token_files
 from rankforge.llm.components import connected_components
 from rankforge.llm.tokens import text_ids, tokenizer_path
@@ -252,6 +253,11 @@ def test_language_on_held_out_texts(spark, none):
     assert {r.lang_pred for r in language.predict_language(make(spark, ODD), None).collect()} == {"und"}
 
 
+def test_pipeline_keeps_documents_without_language_tags(spark):
+    kept = corpus_pipeline.keep_known_languages(spark, make(spark, ODD, lang=None), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [i for i, text in enumerate(ODD) if text and any(map(str.isalpha, text))]
+
+
 def test_quality_on_held_out_texts(spark, none):
     texts = [" ".join(prose(i, 80)) + "." if i % 3 else " ".join(w + "***" for w in prose(i, 80)) for i in range(240)]
     featured = preference.text_features(make(spark, texts)).withColumn("label", (F.col("doc_id") % 3 != 0).cast("int"))
