@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Odd multiplier of the polynomial hashes.
 BASE = 0x9E3779B97F4A7C1B
@@ -81,7 +82,7 @@ def map_batches(
     The function returns the output columns by name in the order of ``schema``,
     or None for no rows.
     """
-    names = [part.strip().split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()

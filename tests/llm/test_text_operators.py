@@ -258,6 +258,21 @@ def test_pipeline_keeps_documents_without_language_tags(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, text in enumerate(ODD) if text and any(map(str.isalpha, text))]
 
 
+def test_pipeline_judges_rows_without_or_with_repeated_ids(spark, tmp_path):
+    texts = [" ".join(prose(i, 60)) for i in range(40)]
+    item = " ".join(prose(900, 20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, text, "en", "x") for i, text in enumerate(texts)]
+    rows += [rows[3], (None, texts[4], "en", "x"), (None, texts[5] + " " + item, "en", "x"), (None, " ".join(prose(901, 60)), "en", "x")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in docs.collect()) == [
+        *((False, i, text) for i, text in enumerate(texts)), (True, 0, rows[-1][1])
+    ]
+
+
 def test_quality_on_held_out_texts(spark, none):
     texts = [" ".join(prose(i, 80)) + "." if i % 3 else " ".join(w + "***" for w in prose(i, 80)) for i in range(240)]
     featured = preference.text_features(make(spark, texts)).withColumn("label", (F.col("doc_id") % 3 != 0).cast("int"))
