@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankforge.llm import decontaminate, language, packing, preference, repeats, rules, secret_scan, simhash, token_files, warc
+from rankforge.llm import decontaminate, frames, language, manifest, packing, preference, repeats, rules, secret_scan, simhash, token_files, toxicity, warc
 from rankforge.llm.tokens import tokenizer_path
 from rankforge.session import scratch_path
 
@@ -95,3 +95,44 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per document, how many words stand in 50-word sequences of earlier documents, and a digest of the rest."""
     kept = repeats.remove_repeats(_table(spark, base_dir, "documents"), width=50)
     return kept.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def move_middles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents, with digests of each new text and of the one rebuilt from it."""
+    path = scratch_path(spark, "frames")
+    frames.store_texts(_table(spark, base_dir, "documents"), path)
+    return frames.frame_digests(frames.fill_in_middle(spark.read.parquet(path)))
+
+
+def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's place in a tree of digests, and whether a copy that may have lost its line feeds still fits.
+
+    The copies of documents whose checksum of the id is even have no line feeds.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    copied = F.when(_fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    rows = _table(spark, base_dir, "documents").select(
+        "doc_id", "source", manifest.row_digest([*columns, "text"]).alias("digest"),
+        manifest.row_digest([*columns, copied]).alias("copy"),
+    )
+    proved = manifest.prove_rows(rows, "digest", "source", ["doc_id"])
+    beside = F.array_join(F.transform("steps", lambda step: F.concat(step.before, step.after)), "")
+    root = manifest.folded("row.copy", "steps")
+    return proved.select(
+        "row.doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), root.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document and the spans behind it, learned from the labelled ones outside the held-out fifth."""
+    documents = _table(spark, base_dir, "documents")
+    labels = _table(spark, base_dir, "labels").where(_fold("doc_id", 5) != 0)
+    labels = labels.groupBy("doc_id").agg(F.min("toxic").alias("label"))
+    tagger = toxicity.learn_tagger(documents.join(labels, "doc_id"))
+    path = scratch_path(spark, "toxic-words")  # written once: the fit of the score and the scores both read them
+    toxicity.tag_documents(documents, tagger).write.parquet(path)
+    tagged = spark.read.parquet(path)
+    scored = toxicity.score_documents(tagged, toxicity.fit_document_score(tagged.join(labels, "doc_id")))
+    return scored.select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted", "n_words", "expected", "spans"
+    )
