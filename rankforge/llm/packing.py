@@ -85,8 +85,8 @@ def token_pieces(
 
         def run(batch: pa.RecordBatch) -> dict:
             rows = []
-            for row, data in enumerate(texts(batch)):
-                ids = ids_of.encode(data) + end
+            for row, ids in enumerate(ids_of.encode_all(texts(batch))):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     length = len(part) // 4

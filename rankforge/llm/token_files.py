@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rankforge.llm.rans import FrequencyTable, decode_block, encode_block
 from rankforge.llm.tokens import text_ids
+from rankforge.llm.words import texts
 
 _SCHEMA = "task int, segment int, n_tokens long, keys binary, lengths binary, counts binary, blocks array<binary>"
 
@@ -70,9 +71,9 @@ def write_token_files(
             )
 
         for batch in batches:
-            for own, data in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for own, ids in zip(batch.column("key").to_pylist(), ids_of.encode_all(texts(batch)), strict=True):
                 keys.append(own)
-                parts.append(ids_of.encode(data or "") + end)
+                parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= segment_tokens:
                     yield full()
