@@ -1,12 +1,11 @@
 """Exact and approximate quantiles that scale to very large logs.
 
 Spark's exact ``percentile`` merges every distinct value of a group into one
-task's memory. ``exact_quantiles`` is a distributed selection instead: it first
-aggregates the data to distinct (group, value) counts, then narrows each wanted
-order statistic with equal-width histograms of its current value bracket until
-the bracket holds few distinct values, which are then read exactly. Each pass is
-one aggregation; the driver only holds histograms and small brackets, never the
-data.
+task's memory. ``exact_quantiles`` is a distributed radix selection instead. It
+counts the distinct values of each group once and reads each value as a 64-bit
+whole number that sorts in the same way. Every pass then fixes the next ten bits
+of each wanted order statistic from a histogram of the values that share its
+bits so far, so seven passes find any value. The driver only holds histograms.
 
 Quantiles interpolate linearly between order statistics: for n sorted values,
 quantile q sits at 0-based position q (n - 1).
@@ -14,37 +13,21 @@ quantile q sits at 0-based position q (n - 1).
 
 from __future__ import annotations
 
-import json
 import math
 from collections import defaultdict
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_KEY = "__qkey"
-_VAL = "__v"
-_CNT = "__c"
-
-_BRACKET_SCHEMA = T.StructType(
-    [
-        T.StructField(_KEY, T.StringType()),
-        T.StructField("pos", T.LongType()),
-        T.StructField("lo", T.DoubleType()),
-        T.StructField("hi", T.DoubleType()),
-    ]
-)
-
-
-def value_counts(df: DataFrame, value_col: str, keys: list[str]) -> DataFrame:
-    """Distinct (group, value) pairs with their row counts; nulls and NaN dropped."""
-    v = F.col(value_col).cast("double")
-    key_expr = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("{}")
-    base = df.select(key_expr.alias(_KEY), v.alias(_VAL)).where(
-        F.col(_VAL).isNotNull() & ~F.isnan(F.col(_VAL))
-    )
-    return base.groupBy(_KEY, _VAL).agg(F.count(F.lit(1)).alias(_CNT))
+
+#: Bits below those that each pass has fixed; a pass tells at most 1,024 buckets apart.
+_SHIFTS = (54, 44, 34, 24, 14, 4, 0)
+
+
+def ordered_bits(value: Column) -> Column:
+    """The bits of a double as a signed whole number that sorts like the double."""
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value + F.lit(0.0)).cast("long")
+    return F.when(bits < 0, bits.bitwiseXOR(F.lit((1 << 63) - 1))).otherwise(bits)
 
 
 def interpolation_targets(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
@@ -61,154 +44,67 @@ def interpolation_targets(n: int, probs: list[float]) -> list[tuple[int, int, fl
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value_col: str,
-    probs: list[float],
-    keys: list[str] | tuple[str, ...] = (),
-    buckets: int = 1024,
-    bracket_limit: int = 2000,
-    max_passes: int = 12,
+    df: DataFrame, value_col: str, probs: list[float], keys: list[str] | tuple[str, ...] = ()
 ) -> dict[tuple, list[float]]:
     """Exact interpolated quantiles of ``value_col`` per group of ``keys``.
 
-    Returns ``{group tuple: [value per prob]}``; groups without values are absent.
+    Returns ``{group tuple: [value per prob]}``. Nulls and NaN don't count, infinities
+    do; groups without values are absent. Made for a few groups, whose results fit the driver.
     """
     spark = df.sparkSession
-    keys = list(keys)
-    counts = value_counts(df, value_col, keys).persist(StorageLevel.MEMORY_AND_DISK)
+    names = [f"key{i}" for i in range(len(keys))]
+    rows = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)], F.col(value_col).cast("double").alias("value"))
+    counts = rows.where(F.col("value").isNotNull() & ~F.isnan("value")).groupBy(*names, "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("bits", ordered_bits(F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+    schema = ", ".join([*(f"{n} {t}" for n, t in counts.dtypes if n in names), "shared long"])
+
+    def histogram(wanted: DataFrame | None, shift: int) -> dict[tuple, list]:
+        """Buckets of each (group, bits so far), in order: next bits, rows, distinct values and greatest value."""
+        data = counts.withColumn("shared", F.lit(0).cast("long"))
+        if wanted is not None:
+            same = [F.col(f"a.{n}").eqNullSafe(F.col(f"b.{n}")) for n in names]
+            before = F.shiftright("a.bits", _SHIFTS[_SHIFTS.index(shift) - 1]) == F.col("b.shared")
+            data = counts.alias("a").join(F.broadcast(wanted.alias("b")), [*same, before]).select("a.*", "b.shared")
+        found = data.groupBy(*names, "shared", F.shiftright("bits", shift).alias("next")).agg(
+            F.sum("n").alias("n"), F.count(F.lit(1)).alias("values"), F.max("value").alias("value")
+        )
+        out = defaultdict(list)
+        for r in sorted(found.collect(), key=lambda r: r.next):
+            out[(*r[: len(names)], r.shared)].append((r.next, r.n, r["values"], r.value))
+        return out
+
     try:
-        totals = {
-            r[_KEY]: r
-            for r in counts.groupBy(_KEY)
-            .agg(
-                F.sum(_CNT).alias("n"),
-                F.count(F.lit(1)).alias("d"),
-                F.min(_VAL).alias("lo"),
-                F.max(_VAL).alias("hi"),
-            )
-            .collect()
-        }
-        plan = {k: interpolation_targets(r["n"], probs) for k, r in totals.items()}
-        found: dict[tuple[str, int], float] = {}
-        # bracket: (lo, hi, values below lo, distinct values inside)
-        brackets = {}
-        for k, targets in plan.items():
-            r = totals[k]
-            for j, j2, _ in targets:
-                for pos in (j, j2):
-                    brackets[(k, pos)] = (r["lo"], r["hi"], 0, r["d"])
-        for _ in range(max_passes):
-            open_items = [it for it in brackets if it not in found]
-            if not open_items:
+        first = histogram(None, _SHIFTS[0])
+        plans = {at[:-1]: interpolation_targets(sum(b[1] for b in buckets), probs) for at, buckets in first.items()}
+        # What is left to find: for each (group, position) the bits so far and the rows below them.
+        left = {(group, i): (0, 0) for group, plan in plans.items() for j, k, _ in plan for i in (j, k)}
+        found: dict[tuple, float] = {}
+        for shift in _SHIFTS:
+            if shift == _SHIFTS[0]:
+                buckets = first
+            else:
+                wanted = {(*group, shared) for (group, _), (shared, _) in left.items()}
+                buckets = histogram(spark.createDataFrame(list(wanted), schema), shift)
+            for (group, position), (shared, below) in list(left.items()):
+                for bits, n, values, value in buckets[(*group, shared)]:
+                    if below + n > position:
+                        break
+                    below += n
+                left[group, position] = (bits, below)
+                if values == 1:
+                    found[group, position] = value
+                    del left[group, position]
+            if not left:
                 break
-            for it in open_items:
-                lo, hi, _, _ = brackets[it]
-                if lo == hi:
-                    found[it] = lo
-            open_items = [it for it in open_items if it not in found]
-            small = [it for it in open_items if brackets[it][3] <= bracket_limit]
-            large = [it for it in open_items if brackets[it][3] > bracket_limit]
-            if small:
-                _finish(spark, counts, small, brackets, found)
-            if large:
-                _narrow(spark, counts, large, brackets, buckets)
-        missing = [it for it in brackets if it not in found]
-        if missing:
-            raise RuntimeError(f"quantile selection did not converge for {len(missing)} targets")
         result = {}
-        for k, targets in plan.items():
-            values = []
-            for j, j2, frac in targets:
-                a, b = found[(k, j)], found[(k, j2)]
-                values.append(a + frac * (b - a) if frac else a)
-            parsed = json.loads(k)
-            result[tuple(parsed.get(c) for c in keys)] = values
+        for group, plan in plans.items():
+            pairs = [(found[group, j], found[group, k], part) for j, k, part in plan]
+            result[group] = [low if low == high or not part else low + part * (high - low) for low, high, part in pairs]
         return result
     finally:
         counts.unpersist()
 
 
-def _shared_brackets(spark, items, brackets):
-    """Distinct (group, lo, hi) brackets with an id, so items sharing one are read once."""
-    ids: dict[tuple, int] = {}
-    members: dict[int, list] = {}
-    for it in items:
-        lo, hi = brackets[it][0], brackets[it][1]
-        bid = ids.setdefault((it[0], lo, hi), len(ids))
-        members.setdefault(bid, []).append(it)
-    rows = [(k, bid, float(lo), float(hi)) for (k, lo, hi), bid in ids.items()]
-    frame = F.broadcast(spark.createDataFrame(rows, _BRACKET_SCHEMA))
-    return frame, members
-
-
-def _finish(spark, counts, items, brackets, found):
-    """Read the few distinct values inside narrow brackets and pick the statistics."""
-    b, members = _shared_brackets(spark, items, brackets)
-    rows = (
-        counts.join(b, on=_KEY)
-        .where((F.col(_VAL) >= F.col("lo")) & (F.col(_VAL) <= F.col("hi")))
-        .select("pos", _VAL, _CNT)
-        .collect()
-    )
-    per = defaultdict(list)
-    for r in rows:
-        per[r["pos"]].append((r[_VAL], r[_CNT]))
-    for bid, its in members.items():
-        vals = sorted(per.get(bid, []))
-        for it in its:
-            cum = brackets[it][2]
-            for v, c in vals:
-                cum += c
-                if cum > it[1]:
-                    found[it] = v
-                    break
-
-
-def _narrow(spark, counts, items, brackets, nb):
-    """Split each wide bracket into equal-width buckets and keep the target's bucket.
-
-    The bucket index is a monotone function of the value, so the values between
-    the chosen bucket's minimum and maximum are exactly that bucket's values.
-    """
-    b, members = _shared_brackets(spark, items, brackets)
-    v, lo, hi = F.col(_VAL), F.col("lo"), F.col("hi")
-    width = (hi - lo) / F.lit(float(nb))
-    raw = F.floor((v - lo) / width).cast("long")
-    bucket = (
-        F.when(v < lo, F.lit(-1))
-        .when(v > hi, F.lit(nb))
-        .otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(nb - 1)))
-    )
-    hist = (
-        counts.join(b, on=_KEY)
-        .where(v <= hi)
-        .withColumn("bucket", bucket)
-        .groupBy("pos", "bucket")
-        .agg(
-            F.sum(_CNT).alias("n"),
-            F.count(F.lit(1)).alias("d"),
-            F.min(_VAL).alias("bmin"),
-            F.max(_VAL).alias("bmax"),
-        )
-        .collect()
-    )
-    per = defaultdict(list)
-    for r in hist:
-        per[r["pos"]].append(r)
-    for bid, its in members.items():
-        rows = sorted(per[bid], key=lambda r: r["bucket"])
-        below = sum(r["n"] for r in rows if r["bucket"] < 0)
-        for it in its:
-            cum = below
-            for r in rows:
-                if r["bucket"] < 0:
-                    continue
-                if cum + r["n"] > it[1]:
-                    brackets[it] = (r["bmin"], r["bmax"], cum, r["d"])
-                    break
-                cum += r["n"]
-
-
 def approx_quantiles(
     df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10_000
 ) -> DataFrame:

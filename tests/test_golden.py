@@ -145,17 +145,30 @@ def test_position_text_is_coerced(spark):
 
 
 def test_exact_quantiles_scale_path(spark):
-    """Many distinct values force the histogram narrowing passes; results equal numpy."""
+    """Many distinct values need several passes; results equal numpy."""
     import numpy as np
 
     vals = np.random.default_rng(3).lognormal(5, 2, size=20_000)
     df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(vals)], "v double, g int")
-    got = exact_quantiles(df, "v", [0.25, 0.5, 0.8, 0.99], keys=["g"], bracket_limit=50)
+    got = exact_quantiles(df, "v", [0.25, 0.5, 0.8, 0.99], keys=["g"])
     for (g,), q in got.items():
         want = np.quantile(vals[np.arange(len(vals)) % 3 == g], [0.25, 0.5, 0.8, 0.99])
         assert q == pytest.approx(list(want), rel=1e-12)
 
 
+@pytest.mark.parametrize("extra", [[math.inf], [-math.inf, 0.0, -0.0], []])
+def test_exact_quantiles_of_extreme_values(spark, extra):
+    """Values over 600 orders of magnitude, of both signs and infinite."""
+    import numpy as np
+
+    exponents = np.random.default_rng(4).uniform(-300, 300, 6000)
+    vals = np.append(10.0**exponents * np.where(np.arange(6000) % 5, 1, -1), extra)
+    df = spark.createDataFrame([(float(v),) for v in vals] + [(None,), (math.nan,)], "v double")
+    probs = [0.01, 0.2, 0.5, 0.9, 0.999]
+    assert exact_quantiles(df, "v", probs)[()] == pytest.approx(np.quantile(vals, probs).tolist(), rel=1e-12)
+    assert exact_quantiles(df, "v", [1.0])[()] == [max(vals)]
+
+
 def test_csv_round_trip(spark, sf_small, tmp_path):
     from rankforge.sources.logs import read_log_csv, read_search_log
     from rankforge.sources.sinks import write_csv
