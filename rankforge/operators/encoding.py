@@ -14,7 +14,9 @@ share one exchange; the global priors are one aggregation, applied as literals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import numeric_text, smooth
@@ -151,18 +153,49 @@ def hotel_profile(
     )
 
 
-def encode_hotels(
-    rows: DataFrame, search_log: DataFrame, keep_destination: bool = False
-) -> DataFrame:
-    """Attach hotel profiles to new rows with hotel -> destination -> global fallbacks.
+@dataclass
+class RowEncoder:
+    """Hotel and revenue encodings for new rows: what they take from the labelled log, as tables and numbers."""
 
-    Returns the input columns plus the four hotel encodings.
-    """
+    priors: dict[str, float | None]
+    destinations: DataFrame
+    hotels: DataFrame
+    revenue: DataFrame
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The input columns, the four hotel encodings and the revenue encodings."""
+        rows = attach_hotels(rows, self.priors, self.destinations, self.hotels)
+        return attach_revenue(rows, self.priors, self.revenue)
+
+    def save(self, path: str) -> None:
+        """Write the tables to a new folder."""
+        self.destinations.write.parquet(f"{path}/destinations")
+        self.hotels.write.parquet(f"{path}/hotels")
+        self.revenue.write.parquet(f"{path}/revenue")
+        schema = ", ".join(f"{name} double" for name in self.priors)
+        self.destinations.sparkSession.createDataFrame([tuple(self.priors.values())], schema).write.parquet(f"{path}/priors")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> RowEncoder:
+        tables = (spark.read.parquet(f"{path}/{name}") for name in ("destinations", "hotels", "revenue"))
+        return RowEncoder(spark.read.parquet(f"{path}/priors").first().asDict(), *tables)
+
+
+def fit_row_encoder(search_log: DataFrame) -> RowEncoder:
+    """Learn the encodings of new rows from a labelled log; the global priors are computed once for all of them."""
     priors = prior_values(search_log)
-    dest = destination_profile(search_log, priors)
-    profile = hotel_profile(search_log, priors, dest)
-    j = rows.join(profile, "prop_id", "left").join(dest, "srch_destination_id", "left")
-    j = _with_priors(j, priors)
+    destinations = destination_profile(search_log, priors)
+    hotels = hotel_profile(search_log, priors, destinations)
+    return RowEncoder(priors, destinations, hotels, hotel_revenue_profile(search_log, priors))
+
+
+def attach_hotels(
+    rows: DataFrame, priors: dict, destinations: DataFrame, hotels: DataFrame, keep_destination: bool = False
+) -> DataFrame:
+    """Add the hotel encodings to new rows: the hotel's, else its destination's rates, else the priors."""
+    shown = {name: value for name, value in priors.items() if name != "global_avg_revenue"}
+    j = rows.join(hotels, "prop_id", "left").join(destinations, "srch_destination_id", "left")
+    j = _with_priors(j, shown)
     out = j.withColumns(
         {
             "hotel_booking_rate": F.coalesce("hotel_booking_rate", "dest_booking_rate", "global_booking_rate"),
@@ -171,10 +204,19 @@ def encode_hotels(
             "hotel_n_appearances": F.coalesce("hotel_n_appearances", F.lit(0).cast("long")),
         }
     )
-    drop = list(priors)
-    if not keep_destination:
-        drop += ["dest_booking_rate", "dest_click_rate"]
-    return out.drop(*drop)
+    return out.drop(*shown, *([] if keep_destination else ["dest_booking_rate", "dest_click_rate"]))
+
+
+def encode_hotels(
+    rows: DataFrame, search_log: DataFrame, keep_destination: bool = False
+) -> DataFrame:
+    """Attach hotel profiles to new rows with hotel -> destination -> global fallbacks.
+
+    Returns the input columns plus the four hotel encodings.
+    """
+    priors = prior_values(search_log)
+    dest = destination_profile(search_log, priors)
+    return attach_hotels(rows, priors, dest, hotel_profile(search_log, priors, dest), keep_destination)
 
 
 def encode_test_hotels(search_log: DataFrame, test_log: DataFrame) -> DataFrame:
@@ -209,18 +251,18 @@ def loo_hotel_revenue(search_log: DataFrame, rows_in: DataFrame | None = None) -
     )
 
 
-def hotel_revenue_profile(search_log: DataFrame) -> DataFrame:
+def hotel_revenue_profile(search_log: DataFrame, priors: dict | None = None) -> DataFrame:
     """Per booked hotel: smoothed revenue per booking, total revenue and the revenue
     statistics of its modal booked destination."""
     from rankforge.operators.aggregates import destination_revenue_stats
 
-    priors = {"global_avg_revenue": prior_values(search_log)["global_avg_revenue"]}
+    known = priors if priors is not None else prior_values(search_log)
     b = booked(search_log)
     totals = outcome_totals(b, ["prop_id"], ["gross_sum", "n_gross"])
     modal = modal_value(b, "prop_id", "srch_destination_id", "srch_destination_id")
     stats = destination_revenue_stats(search_log)
     j = totals.join(modal, "prop_id", "left").join(stats, "srch_destination_id", "left")
-    j = _with_priors(j, priors)
+    j = _with_priors(j, {"global_avg_revenue": known["global_avg_revenue"]})
     return j.select(
         "prop_id",
         smooth(F.col("gross_sum"), F.col("n_gross"), F.col("global_avg_revenue")).alias("hotel_avg_gross_usd"),
@@ -230,10 +272,9 @@ def hotel_revenue_profile(search_log: DataFrame) -> DataFrame:
     )
 
 
-def encode_revenue(rows: DataFrame, search_log: DataFrame) -> DataFrame:
-    """Attach revenue profiles to new rows; never-booked hotels get the prior and 0."""
-    priors = {"global_avg_revenue": prior_values(search_log)["global_avg_revenue"]}
-    j = _with_priors(rows.join(hotel_revenue_profile(search_log), "prop_id", "left"), priors)
+def attach_revenue(rows: DataFrame, priors: dict, revenue: DataFrame) -> DataFrame:
+    """Add revenue profiles to new rows; never-booked hotels get the prior and 0."""
+    j = _with_priors(rows.join(revenue, "prop_id", "left"), {"global_avg_revenue": priors["global_avg_revenue"]})
     return j.withColumns(
         {
             "hotel_avg_gross_usd": F.coalesce("hotel_avg_gross_usd", "global_avg_revenue"),
@@ -242,6 +283,12 @@ def encode_revenue(rows: DataFrame, search_log: DataFrame) -> DataFrame:
     ).drop("global_avg_revenue")
 
 
+def encode_revenue(rows: DataFrame, search_log: DataFrame) -> DataFrame:
+    """Attach revenue profiles of a labelled log to new rows."""
+    priors = prior_values(search_log)
+    return attach_revenue(rows, priors, hotel_revenue_profile(search_log, priors))
+
+
 def encode_test_revenue(search_log: DataFrame, test_log: DataFrame) -> DataFrame:
     out = encode_revenue(test_log.select("row_id", "prop_id"), search_log)
     return out.select("row_id", "hotel_avg_gross_usd", "hotel_total_gross_usd", "dest_avg_revenue", "dest_std_revenue")
