@@ -15,10 +15,15 @@ from rankforge.llm.words import map_batches, texts
 
 #: The answer for texts without a letter.
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numbers that are no plain digits, such as "½".
+_LETTER_LIKE = re.compile(r"[^\W\d_]")
 _PAD = 32
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _LETTER_LIKE.finditer(text))
+
+
 @dataclass
 class LanguageModel:
     net: ByteConvNet
@@ -35,7 +40,7 @@ class LanguageModel:
 
     def predict(self, batch: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and score of each text: window probabilities averaged by their bytes."""
-        lettered = [i for i, text in enumerate(batch) if _LETTER.search(text)]
+        lettered = [i for i, text in enumerate(batch) if has_letter(text)]
         names, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))
         if not lettered:
             return names, scores
@@ -74,7 +79,7 @@ def fit_language_model(
         .limit(2 * per_language * len(counts))
         .collect()
     )
-    sample = [r for r in sample if _LETTER.search(r.text)]
+    sample = [r for r in sample if has_letter(r.text)]
     if not sample:
         return None
     languages = sorted({r.lang for r in sample})
