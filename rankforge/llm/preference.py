@@ -12,11 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.llm.rules import measure
 from rankforge.llm.words import WordNames, map_batches, text_bytes
+from rankforge.operators.quantiles import exact_quantiles
 
 FEATURES = (
     "symbols", "repeated_lines", "repeated_words", "letter_words", "capitals", "word_length",
@@ -76,9 +77,9 @@ class PreferenceModel:
 def fit_preferences(labelled: DataFrame, label: str = "label", rows: int = 40_000, pairs: int = 100_000, seed: int = 3) -> PreferenceModel | None:
     """Learn from rows with ``FEATURES`` and a 0/1 label, where 1 is preferred to 0.
 
-    Uses at most about ``rows`` rows, drawn by a hash of their features, and up to
-    ``pairs`` pairs of a preferred and a rejected row. The threshold is the quantile
-    of the scores at the share of rejected rows. Without both labels there is no model.
+    The weights come from at most about ``rows`` rows, drawn by a hash of their features, and
+    up to ``pairs`` pairs of a preferred and a rejected row. The threshold is the quantile
+    of all rows' scores at the share of rejected rows. Without both labels there is no model.
     """
     known = labelled.where(F.col(label).isNotNull())
     total = known.count()
@@ -102,9 +103,14 @@ def fit_preferences(labelled: DataFrame, label: str = "label", rows: int = 40_00
         curve = (scaled * (wins * (1 - wins))[:, None]).T @ scaled / pairs + 1e-3 * np.eye(len(weights))
         weights -= np.linalg.solve(curve, slope)
     weights /= spread
-    scores = np.concatenate([good @ weights, bad @ weights])
-    low, high = np.quantile(scores, [max(0.0, len(bad) / len(scores) - 0.005), min(1.0, len(bad) / len(scores) + 0.005)])
-    return PreferenceModel(weights, float(low + high) / 2, float(scores.std()) / 4 + 1e-9)
+    scored = known.select(F.col(label).alias("label"), _total(weights).alias("total"))
+    facts = scored.agg(F.avg((F.col("label") == 0).cast("double")), F.stddev_pop("total")).first()
+    low, high = exact_quantiles(scored, "total", [max(0.0, facts[0] - 0.005), min(1.0, facts[0] + 0.005)])[()]
+    return PreferenceModel(weights, float(low + high) / 2, float(facts[1]) / 4 + 1e-9)
+
+
+def _total(weights: np.ndarray) -> Column:
+    return sum((F.col(f) * float(w) for f, w in zip(FEATURES, weights, strict=True)), F.lit(0.0))
 
 
 def score_quality(featured: DataFrame, model: PreferenceModel | None, keep: list[str]) -> DataFrame:
@@ -115,6 +121,5 @@ def score_quality(featured: DataFrame, model: PreferenceModel | None, keep: list
     if model is None:
         score = F.lit(0.5)
     else:
-        total = sum((F.col(f) * float(w) for f, w in zip(FEATURES, model.weights, strict=True)), F.lit(-model.threshold))
-        score = 1 / (1 + F.exp(-total / model.width))
+        score = 1 / (1 + F.exp((model.threshold - _total(model.weights)) / model.width))
     return featured.select(*keep, score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -348,3 +350,29 @@ def test_jobs_over_a_folder_with_odd_rows(spark, odd_dir):
     count = spark.read.parquet(os.path.join(odd_dir, "documents.parquet")).count()
     for job in (jobs.judge_by_rules, jobs.identify_language, jobs.score_text_quality, jobs.group_near_duplicates):
         assert job(spark, odd_dir).select("doc_id").distinct().count() == count
+
+
+def test_known_spans_cut_candidates_in_one_walk():
+    # Made-up tokens: thousands of long ones, with known spans inside and across them.
+    rng = random.Random(2)
+    text = " ".join("ab12" * rng.randint(3, 12) for _ in range(3000))
+    known = sorted(
+        (("hex", at, at + rng.randint(1, 60)) for at in rng.sample(range(len(text)), 900)), key=lambda span: span[1]
+    )
+    expected = []
+    for m in re.finditer(r"\S{16,}", text):
+        done, end = m.span()
+        for _, s, e in known:
+            if e > done and s < end:
+                expected += [(done, s, False), (max(done, s), min(e, end), True)]
+                done = min(e, end)
+        expected.append((done, end, False))
+    assert secret_scan.candidates(text, known) == [p for p in expected if p[1] - p[0] >= 16]
+    large = " ".join(f"token={i:032x}" for i in range(50_000))  # made-up secrets, 2 MB of them
+    started = time.process_time()
+    assert len(secret_scan.candidates(large, secret_scan.pattern_spans(large))) == 50_000
+    assert time.process_time() - started < 10
+
+
+def test_numbers_are_no_letters():
+    assert [language.has_letter(t) for t in ("", "12 ½²①!", "½ b", "é", "漢")] == [False, False, True, True, True]
