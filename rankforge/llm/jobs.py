@@ -128,7 +128,7 @@ def score_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = _table(spark, base_dir, "documents")
     labels = _table(spark, base_dir, "labels").where(_fold("doc_id", 5) != 0)
     labels = labels.groupBy("doc_id").agg(F.min("toxic").alias("label"))
-    tagger = toxicity.learn_tagger(documents.join(labels, "doc_id"))
+    tagger = toxicity.learn_tagger(documents, labels)
     path = scratch_path(spark, "toxic-words")  # written once: the fit of the score and the scores both read them
     toxicity.tag_documents(documents, tagger).write.parquet(path)
     tagged = spark.read.parquet(path)

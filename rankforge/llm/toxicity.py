@@ -179,24 +179,30 @@ def fit_tagger(words: Words, tags: np.ndarray, steps: int = 80, rate: float = 0.
 
 
 def learn_tagger(
-    labelled: DataFrame, text: str = "text", label: str = "label", per_label: int = 2000, length: int = 1500, seed: int = 11
+    documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label",
+    per_label: int = 2000, length: int = 1500, seed: int = 11,
 ) -> ToxicTagger | None:
     """Train on a bounded sample: a passage of ``length`` characters from about ``per_label`` distinct texts of each label.
 
-    Null labels and texts are left out; without texts of both labels there is no tagger.
-    The sample is chosen by hashes, so equal tables give equal taggers.
+    ``labels`` has a label, 0 or 1, for some keys. Null labels and texts are left out;
+    without texts of both labels there is no tagger. The sample is chosen by hashes, so
+    equal tables give equal taggers. Only keys and hashes are shuffled to choose it.
     """
-    rows = labelled.select(F.col(text).cast("string").alias("text"), F.col(label).cast("int").alias("label")).dropna()
-    rows = rows.select("text", "label", F.xxhash64("text", F.lit(seed)).alias("draw"))
-    counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")).dropna()
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if not (counts.get(0) and counts.get(1)):
         return None
-    # The draw is made by text: copies have equal draws, and one of them is enough.
+    texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).dropna()
+    draws = texts.select("key", F.xxhash64("text", F.lit(seed)).alias("draw"))
+    # Copies have equal draws, and one of them is enough.
     share = F.when(F.col("label") == 1, per_label / counts[1]).otherwise(per_label / counts[0])
-    drawn = rows.where(F.pmod("draw", F.lit(1 << 30)) / float(1 << 30) < share)
+    drawn = known.join(draws, "key").where(F.pmod("draw", F.lit(1 << 30)) / float(1 << 30) < share)
+    picked = drawn.groupBy("draw", "label").agg(F.min("key").alias("key")).orderBy("draw", "label").limit(4 * per_label)
     place = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - length, F.lit(1))).cast("int") + 1
-    passages = drawn.select("label", "draw", F.substring("text", place, F.lit(length)).alias("text"))
-    sample = passages.dropDuplicates(["draw", "label"]).orderBy("draw", "label").limit(4 * per_label).collect()
+    passage = F.substring("text", place, F.lit(length)).alias("text")
+    sample = texts.join(F.broadcast(picked), "key").select("draw", "label", passage).orderBy("draw", "label", "text").collect()
+    if len({r.label for r in sample}) < 2:
+        return None
     words = read_words([r.text.encode() for r in sample], Powers())
     tags = label_words(words, np.array([r.label for r in sample]))
     return fit_tagger(words, tags) if tags.any() else None

@@ -53,7 +53,7 @@ def test_scores_and_spans_of_held_out_documents(spark):
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     data = spark.createDataFrame(rows, "doc_id long, text string, label int")
     seen, held = data.where("doc_id < 450"), data.where("doc_id >= 450")
-    tagger = toxicity.learn_tagger(seen)
+    tagger = toxicity.learn_tagger(seen, seen)
     weights = toxicity.fit_document_score(toxicity.tag_documents(seen, tagger).join(seen.select("doc_id", "label"), "doc_id"))
     scored = toxicity.score_documents(toxicity.tag_documents(held, tagger), weights)
     assert scored.join(held, "doc_id").where("predicted = label").count() >= 147
@@ -70,6 +70,6 @@ def test_scores_and_spans_of_held_out_documents(spark):
 
 def test_no_labels_no_tagger(spark):
     data = spark.createDataFrame([(1, "a b", 0), (2, None, 1)], "doc_id long, text string, label int")
-    assert toxicity.learn_tagger(data) is None
+    assert toxicity.learn_tagger(data, data) is None
     assert toxicity.tag_documents(data.where("doc_id > 9"), None).count() == 0
     assert len(toxicity.fit_document_score(toxicity.tag_documents(data, None).selectExpr("*", "0 AS label"))) == 4
