@@ -55,6 +55,28 @@ def outcome_totals(df: DataFrame, keys: list[str], measures: list[str] | None =
     return base.groupBy(*keys).agg(*[m[n].alias(n) for n in names])
 
 
+def outcome_parts(search_log: DataFrame) -> DataFrame:
+    """Outcome sums and counts per hotel and destination, null keys kept.
+
+    Totals by hotel, by destination and over all rows, and each hotel's most frequent
+    destination, all follow from this table, which is far smaller than the log.
+    """
+    measures = outcome_measures() | {"n_position": F.count(numeric_text("position"))}
+    return search_log.groupBy("prop_id", "srch_destination_id").agg(*[m.alias(n) for n, m in measures.items()])
+
+
+def total_parts(parts: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """The measures of ``outcome_parts`` summed by one of its keys, null keys dropped."""
+    return parts.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def modal_part(parts: DataFrame, count: str, alias: str) -> DataFrame:
+    """Each hotel's destination with the greatest positive ``count``, the smallest on ties."""
+    known = parts.where(F.col("srch_destination_id").isNotNull() & (F.col(count) > 0))
+    best = F.min(F.struct((-F.col(count)).alias("neg"), F.col("srch_destination_id").alias("v")))
+    return known.groupBy("prop_id").agg(best["v"].alias(alias))
+
+
 def hotel_search_subtotals(search_log: DataFrame) -> DataFrame:
     """Per (hotel, search) the outcome parts a leave-one-search-out encoding subtracts."""
     return outcome_totals(search_log, ["prop_id", "srch_id"])

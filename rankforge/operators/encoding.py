@@ -6,10 +6,11 @@ comes from the row's own search, written as subtraction so no row is ever
 joined to "all other searches". Unlabelled rows look up profiles fitted on all
 labelled rows and fall back hotel -> destination -> global.
 
-Plan shape: key totals are ``groupBy`` aggregates (combined map-side, safe for
-hot keys) joined back by key, where adaptive execution broadcasts them when
+Plan shape: one aggregation by hotel and destination (combined map-side, safe for
+hot keys) is written once; key totals, modes and the global priors all come from
+it. Totals are joined back by key, where adaptive execution broadcasts them when
 their measured size is small; search parts are windows over the search, which
-share one exchange; the global priors are one aggregation, applied as literals.
+share one exchange; the priors are applied as literals.
 """
 
 from __future__ import annotations
@@ -20,12 +21,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import numeric_text, smooth
-from rankforge.operators.aggregates import booked, global_priors, modal_value, outcome_totals
+from rankforge.operators.aggregates import destination_revenue_stats, modal_part, outcome_parts, total_parts
+from rankforge.session import scratch_path
 
 
-def prior_values(search_log: DataFrame) -> dict[str, float | None]:
-    """The global priors as numbers: one aggregation over the labelled log."""
-    return global_priors(search_log).collect()[0].asDict()
+def prior_values(parts: DataFrame) -> dict[str, float | None]:
+    """The global priors as numbers, from the outcome parts of a labelled log."""
+    means = {
+        "global_position_avg": ("position_sum", "n_position"),
+        "global_booking_rate": ("bookings", "n_rows"),
+        "global_click_rate": ("clicks", "n_rows"),
+        "global_avg_revenue": ("gross_sum", "n_gross"),
+    }
+    return parts.agg(*[F.try_divide(F.sum(total), F.sum(n)).alias(name) for name, (total, n) in means.items()]).first().asDict()
+
+
+def written_parts(search_log: DataFrame) -> DataFrame:
+    """``outcome_parts`` in the shared folder: several encodings of a log then scan the log once for all their totals."""
+    path = scratch_path(search_log.sparkSession, "outcome_parts")
+    outcome_parts(search_log).write.parquet(path)
+    return search_log.sparkSession.read.parquet(path)
 
 
 def _with_priors(df: DataFrame, priors: DataFrame | dict) -> DataFrame:
@@ -34,10 +49,9 @@ def _with_priors(df: DataFrame, priors: DataFrame | dict) -> DataFrame:
     return df.withColumns({k: F.lit(v).cast("double") for k, v in values.items()})
 
 
-def destination_profile(search_log: DataFrame, priors: dict | None = None) -> DataFrame:
+def destination_profile(parts: DataFrame, priors: dict) -> DataFrame:
     """Smoothed booking and click rates per destination from all labelled rows."""
-    priors = priors if priors is not None else prior_values(search_log)
-    totals = outcome_totals(search_log, ["srch_destination_id"], ["n_rows", "bookings", "clicks"])
+    totals = total_parts(parts, "srch_destination_id", ["n_rows", "bookings", "clicks"])
     t = _with_priors(totals, priors)
     return t.select(
         "srch_destination_id",
@@ -71,8 +85,8 @@ def _loo_frame(search_log: DataFrame, passthrough: bool = False) -> DataFrame:
     )
 
 
-def _loo_destination(frame: DataFrame, search_log: DataFrame) -> DataFrame:
-    dest = outcome_totals(search_log, ["srch_destination_id"], ["n_rows", "bookings", "clicks"])
+def _loo_destination(frame: DataFrame, parts: DataFrame) -> DataFrame:
+    dest = total_parts(parts, "srch_destination_id", ["n_rows", "bookings", "clicks"])
     dest = dest.select(
         "srch_destination_id",
         F.col("n_rows").alias("d_n"),
@@ -91,22 +105,25 @@ def _loo_destination(frame: DataFrame, search_log: DataFrame) -> DataFrame:
 
 def loo_destination_rates(search_log: DataFrame) -> DataFrame:
     """Leave-one-search-out smoothed rates of each labelled row's destination."""
-    frame = _with_priors(_loo_frame(search_log), prior_values(search_log))
-    return _loo_destination(frame, search_log).select("row_id", "dest_booking_rate", "dest_click_rate")
+    parts = written_parts(search_log)
+    frame = _with_priors(_loo_frame(search_log), prior_values(parts))
+    return _loo_destination(frame, parts).select("row_id", "dest_booking_rate", "dest_click_rate")
 
 
 def loo_hotel_encodings(
-    search_log: DataFrame, keep_destination: bool = False, passthrough: bool = False
+    search_log: DataFrame, keep_destination: bool = False, passthrough: bool = False, parts: DataFrame | None = None
 ) -> DataFrame:
     """Leave-one-search-out hotel booking rate, click rate, mean position and appearances.
 
     The rate prior is the row's own leave-one-search-out destination rate; the
     position prior is the global mean position. With ``passthrough`` the input
-    columns are kept and the encodings added to them.
+    columns are kept and the encodings added to them. ``parts`` are the log's outcome
+    parts, if they are known already.
     """
-    frame = _with_priors(_loo_frame(search_log, passthrough), prior_values(search_log))
-    frame = _loo_destination(frame, search_log)
-    hotel = outcome_totals(search_log, ["prop_id"], ["n_rows", "bookings", "clicks", "position_sum"]).select(
+    parts = parts if parts is not None else written_parts(search_log)
+    frame = _with_priors(_loo_frame(search_log, passthrough), prior_values(parts))
+    frame = _loo_destination(frame, parts)
+    hotel = total_parts(parts, "prop_id", ["n_rows", "bookings", "clicks", "position_sum"]).select(
         "prop_id",
         F.col("n_rows").alias("h_n"),
         F.col("bookings").alias("h_b"),
@@ -130,14 +147,10 @@ def loo_hotel_encodings(
     return out.select(*base, *cols)
 
 
-def hotel_profile(
-    search_log: DataFrame, priors: dict | None = None, dest: DataFrame | None = None
-) -> DataFrame:
+def hotel_profile(parts: DataFrame, priors: dict, dest: DataFrame) -> DataFrame:
     """Per-hotel smoothed rates from all labelled rows, shrunk to the modal destination."""
-    priors = priors if priors is not None else prior_values(search_log)
-    dest = dest if dest is not None else destination_profile(search_log, priors)
-    modal = modal_value(search_log, "prop_id", "srch_destination_id", "__modal")
-    totals = outcome_totals(search_log, ["prop_id"], ["n_rows", "bookings", "clicks", "position_sum"])
+    modal = modal_part(parts, "n_rows", "__modal")
+    totals = total_parts(parts, "prop_id", ["n_rows", "bookings", "clicks", "position_sum"])
     j = (
         totals.join(modal, "prop_id", "left")
         .join(dest.withColumnRenamed("srch_destination_id", "__modal"), "__modal", "left")
@@ -181,12 +194,13 @@ class RowEncoder:
         return RowEncoder(spark.read.parquet(f"{path}/priors").first().asDict(), *tables)
 
 
-def fit_row_encoder(search_log: DataFrame) -> RowEncoder:
-    """Learn the encodings of new rows from a labelled log; the global priors are computed once for all of them."""
-    priors = prior_values(search_log)
-    destinations = destination_profile(search_log, priors)
-    hotels = hotel_profile(search_log, priors, destinations)
-    return RowEncoder(priors, destinations, hotels, hotel_revenue_profile(search_log, priors))
+def fit_row_encoder(search_log: DataFrame, parts: DataFrame | None = None) -> RowEncoder:
+    """Learn the encodings of new rows from a labelled log, or from its outcome parts if they are known already."""
+    parts = parts if parts is not None else written_parts(search_log)
+    priors = prior_values(parts)
+    destinations = destination_profile(parts, priors)
+    hotels = hotel_profile(parts, priors, destinations)
+    return RowEncoder(priors, destinations, hotels, hotel_revenue_profile(search_log, parts, priors))
 
 
 def attach_hotels(
@@ -214,9 +228,10 @@ def encode_hotels(
 
     Returns the input columns plus the four hotel encodings.
     """
-    priors = prior_values(search_log)
-    dest = destination_profile(search_log, priors)
-    return attach_hotels(rows, priors, dest, hotel_profile(search_log, priors, dest), keep_destination)
+    parts = written_parts(search_log)
+    priors = prior_values(parts)
+    dest = destination_profile(parts, priors)
+    return attach_hotels(rows, priors, dest, hotel_profile(parts, priors, dest), keep_destination)
 
 
 def encode_test_hotels(search_log: DataFrame, test_log: DataFrame) -> DataFrame:
@@ -224,13 +239,14 @@ def encode_test_hotels(search_log: DataFrame, test_log: DataFrame) -> DataFrame:
     return out.select("row_id", "hotel_booking_rate", "hotel_click_rate", "hotel_avg_position", "hotel_n_appearances")
 
 
-def loo_hotel_revenue(search_log: DataFrame, rows_in: DataFrame | None = None) -> DataFrame:
+def loo_hotel_revenue(search_log: DataFrame, rows_in: DataFrame | None = None, parts: DataFrame | None = None) -> DataFrame:
     """Leave-one-search-out smoothed revenue per booking and total revenue of the row's hotel.
 
     Totals come from ``search_log``; the encodings are added to ``rows_in``
     (the labelled rows themselves by default, keeping only ``row_id``).
     """
-    priors = {"global_avg_revenue": prior_values(search_log)["global_avg_revenue"]}
+    parts = parts if parts is not None else written_parts(search_log)
+    priors = {"global_avg_revenue": prior_values(parts)["global_avg_revenue"]}
     is_booked = F.col("booking_bool") == 1
     gross = F.when(is_booked, F.col("gross_bookings_usd"))
     source = rows_in if rows_in is not None else search_log.select("row_id", "srch_id", "prop_id", "booking_bool", "gross_bookings_usd")
@@ -240,7 +256,7 @@ def loo_hotel_revenue(search_log: DataFrame, rows_in: DataFrame | None = None) -
     rows = rows.withColumns(
         {"hs_g": F.coalesce(F.sum("g").over(hs), F.lit(0.0)), "hs_m": F.count("g").over(hs)}
     )
-    totals = outcome_totals(booked(search_log), ["prop_id"], ["gross_sum", "n_gross"])
+    totals = total_parts(parts, "prop_id", ["gross_sum", "n_gross"])
     j = _with_priors(rows.join(totals, "prop_id", "left"), priors)
     g = F.coalesce(F.col("gross_sum"), F.lit(0.0)) - F.col("hs_g")
     m = F.coalesce(F.col("n_gross"), F.lit(0)) - F.col("hs_m")
@@ -251,15 +267,13 @@ def loo_hotel_revenue(search_log: DataFrame, rows_in: DataFrame | None = None) -
     )
 
 
-def hotel_revenue_profile(search_log: DataFrame, priors: dict | None = None) -> DataFrame:
+def hotel_revenue_profile(search_log: DataFrame, parts: DataFrame | None = None, priors: dict | None = None) -> DataFrame:
     """Per booked hotel: smoothed revenue per booking, total revenue and the revenue
     statistics of its modal booked destination."""
-    from rankforge.operators.aggregates import destination_revenue_stats
-
-    known = priors if priors is not None else prior_values(search_log)
-    b = booked(search_log)
-    totals = outcome_totals(b, ["prop_id"], ["gross_sum", "n_gross"])
-    modal = modal_value(b, "prop_id", "srch_destination_id", "srch_destination_id")
+    parts = parts if parts is not None else written_parts(search_log)
+    known = priors if priors is not None else prior_values(parts)
+    totals = total_parts(parts.where("n_booked > 0"), "prop_id", ["gross_sum", "n_gross"])
+    modal = modal_part(parts, "n_booked", "srch_destination_id")
     stats = destination_revenue_stats(search_log)
     j = totals.join(modal, "prop_id", "left").join(stats, "srch_destination_id", "left")
     j = _with_priors(j, {"global_avg_revenue": known["global_avg_revenue"]})
@@ -285,8 +299,9 @@ def attach_revenue(rows: DataFrame, priors: dict, revenue: DataFrame) -> DataFra
 
 def encode_revenue(rows: DataFrame, search_log: DataFrame) -> DataFrame:
     """Attach revenue profiles of a labelled log to new rows."""
-    priors = prior_values(search_log)
-    return attach_revenue(rows, priors, hotel_revenue_profile(search_log, priors))
+    parts = written_parts(search_log)
+    priors = prior_values(parts)
+    return attach_revenue(rows, priors, hotel_revenue_profile(search_log, parts, priors))
 
 
 def encode_test_revenue(search_log: DataFrame, test_log: DataFrame) -> DataFrame:

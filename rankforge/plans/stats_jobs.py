@@ -203,7 +203,7 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 def destination_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smoothed booking and click rates per destination."""
     train, _ = logs(spark, base_dir)
-    return enc.destination_profile(train)
+    return enc.fit_row_encoder(train).destinations
 
 
 DESTINATION_PROFILE_SQL = """
@@ -260,7 +260,7 @@ LOO_HOTEL_ENCODINGS_SQL = f"WITH {_LOO_HOTEL_CTE}\nSELECT * FROM loo_hotel"
 def hotel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-hotel smoothed rates and position from all labelled rows."""
     train, _ = logs(spark, base_dir)
-    return enc.hotel_profile(train)
+    return enc.fit_row_encoder(train).hotels
 
 
 _PROFILE_BODY = f"""
