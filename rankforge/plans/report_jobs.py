@@ -48,6 +48,48 @@ FROM t
 """
 
 
+def position_adjusted_hotels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each hotel's clicks and bookings beside those that its places in the lists would bring any hotel.
+
+    What a place brings is taken from randomly ordered lists. A ratio over 1 means that the
+    hotel draws more than its places explain; it is null where nothing was expected.
+    """
+    rates = position_bias(spark, base_dir).where("random_bool = 1").select("position", "click_rate", "booking_rate")
+    place = numeric_text("position")
+    rows = read_search_log(spark, base_dir).select("prop_id", place.alias("place"), "click_bool", "booking_bool")
+    # Rows are counted by hotel and place first, so that the join with the places stays small.
+    shown = (
+        rows.where((F.col("place") >= 1) & (F.col("place") == F.floor("place")))
+        .groupBy("prop_id", F.col("place").cast("int").alias("position"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("click_bool").alias("clicks"), F.sum("booking_bool").alias("bookings"))
+    )
+    totals = shown.join(rates, "position").groupBy("prop_id").agg(
+        F.sum("n").alias("impressions"),
+        F.sum("clicks").cast("long").alias("clicks"),
+        F.sum("bookings").cast("long").alias("bookings"),
+        F.sum(F.col("n") * F.col("click_rate")).alias("expected_clicks"),
+        F.sum(F.col("n") * F.col("booking_rate")).alias("expected_bookings"),
+    )
+    return totals.withColumns(
+        {
+            "click_ratio": F.try_divide("clicks", "expected_clicks"),
+            "booking_ratio": F.try_divide("bookings", "expected_bookings"),
+        }
+    )
+
+
+POSITION_ADJUSTED_HOTELS_SQL = """
+WITH p AS (
+  SELECT prop_id, random_bool, click_bool, booking_bool, TRY_CAST(trim(position) AS DOUBLE) AS place FROM search_log),
+v AS (SELECT * FROM p WHERE place >= 1 AND place = floor(place) AND isfinite(place)),
+r AS (SELECT place, avg(click_bool) AS c, avg(booking_bool) AS b FROM v WHERE random_bool = 1 GROUP BY place)
+SELECT prop_id, count(*) AS impressions, sum(click_bool)::BIGINT AS clicks, sum(booking_bool)::BIGINT AS bookings,
+  sum(c) AS expected_clicks, sum(b) AS expected_bookings,
+  sum(click_bool) / nullif(sum(c), 0) AS click_ratio, sum(booking_bool) / nullif(sum(b), 0) AS booking_ratio
+FROM v JOIN r USING (place) GROUP BY prop_id
+"""
+
+
 def compare_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     """NDCG@5 and bookings among the first five of a ranker's order and of three simple orders.
 

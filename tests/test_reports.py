@@ -35,6 +35,19 @@ def test_position_bias_sums_to_valid_positions(spark, sf_small):
     assert {r[0] for r in rows.where("position = 1").select("relative_click_rate").collect()} == {1.0}
 
 
+def test_hotels_beside_their_places_by_hand(spark, tmp_path):
+    # Made-up lines: hotel, position, random list, clicked, booked. Place 1 draws a click in half the random lists, place 2 in a quarter.
+    rows = [(9, "1", 1, 1, 0), (8, " 1", 1, 0, 0), (9, "2.0", 1, 1, 0), *[(8, "2", 1, 0, 0)] * 3]
+    rows += [(7, "1", 0, 1, 1), (7, "2", 0, 0, 0), (7, "3", 0, 1, 1), (7, "n/a", 1, 1, 1)]
+    columns = "prop_id long, position string, random_bool int, click_bool int, booking_bool int"
+    spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/search_log.parquet")
+    found = {r.prop_id: r for r in report_jobs.position_adjusted_hotels(spark, str(tmp_path)).collect()}
+    hotel = found[7]
+    assert (hotel.impressions, hotel.clicks, hotel.bookings, hotel.expected_clicks, hotel.booking_ratio) == (2, 1, 1, 0.75, None)
+    assert hotel.click_ratio == pytest.approx(4 / 3)
+    assert sum(r.expected_clicks for r in found.values()) == pytest.approx(2 + 0.75)
+
+
 def test_orderings_cover_the_same_searches(spark, sf_small):
     rows = report_jobs.compare_rankings(spark, sf_small).collect()
     assert {r.ordering for r in rows} == {"ranker", "hotel_rate", "price", "shown"}
