@@ -19,7 +19,7 @@ from rankforge.operators.ranker import RankerParams, score_frame, train_lambdama
 from rankforge.operators.segments import PROFILE_COLUMNS, assign_segments, fit_segments
 from rankforge.plans import ranking_jobs as rj
 from rankforge.plans import stats_jobs as sj
-from rankforge.plans.model_jobs import latent_interactions
+from rankforge.plans.model_jobs import attach_hotel_factors, latent_interactions
 from rankforge.sources.logs import read_search_log
 
 
@@ -59,13 +59,14 @@ def test_global_ordinal_is_dense(spark):
     assert [r["k"] for r in got] == sorted(r["k"] for r in got)
 
 
-@pytest.mark.parametrize("full_block_limit", [256, 0])
-def test_svd_reproduces_best_low_rank(spark, full_block_limit):
-    # 256: the block spans the whole 40-column side; 0: an oversampled block of 35 vectors.
+@pytest.mark.parametrize("widest, cells_per_block", [(120, 250_000), (20, 50)])
+def test_svd_reproduces_best_low_rank(spark, widest, cells_per_block):
+    # The second case cuts the search space back often and spreads the cells over ten blocks.
     rng = np.random.default_rng(7)
     rows = [(int(i), int(j), float(rng.integers(1, 6))) for i in range(60) for j in range(40) if rng.random() < 0.2]
-    cells = spark.createDataFrame(rows, "r long, c long, value double")
-    res = truncated_svd(cells, "r", "c", 5, full_block_limit=full_block_limit)
+    odd = [(None, 1, 9.0), (1, None, 9.0), (61, 3, None), (62, 4, 0.0)]
+    cells = spark.createDataFrame(rows + odd, "r long, c long, value double")
+    res = truncated_svd(cells, "r", "c", 5, widest=widest, cells_per_block=cells_per_block)
     a = np.zeros((60, 40))
     for i, j, v in rows:
         a[i, j] = v
@@ -87,6 +88,34 @@ def test_svd_rank_deficient_pads_zeros(spark):
     assert res.singular_values[2] == 0.0
 
 
+def test_svd_of_equal_singular_values_and_of_no_values(spark):
+    # Made-up identity matrix: any three orthonormal vectors are a best answer.
+    cells = spark.createDataFrame([(i, i, 2.0) for i in range(50)], "r long, c long, value double")
+    res = truncated_svd(cells, "r", "c", 3)
+    v = res.right.select("v0", "v1", "v2").toPandas().to_numpy()
+    assert v.shape == (50, 3) and np.allclose(v.T @ v, np.eye(3), atol=1e-9)
+    assert res.singular_values == pytest.approx([2.0] * 3)
+    empty = truncated_svd(cells.withColumn("value", F.lit(0.0)), "r", "c", 2)
+    assert empty.singular_values == [0.0, 0.0]
+    assert {tuple(r) for r in empty.right.select("v0", "v1").collect()} == {(0.0, 0.0)} and empty.right.count() == 50
+
+
+def test_hotel_factors_cover_every_line(spark, sf_small):
+    log = read_search_log(spark, sf_small).toPandas()
+    grade = np.where(log.booking_bool == 1, 5.0, np.where(log.click_bool == 1, 1.0, 0.0))
+    a = log.assign(v=grade).pivot_table(index="srch_id", columns="prop_id", values="v", aggfunc="sum", fill_value=0)
+    u, s, vt = np.linalg.svd(a.to_numpy(float), full_matrices=False)
+    best = (u[:, :20] * s[:20]) @ vt[:20]
+    got = attach_hotel_factors(spark, sf_small).toPandas().set_index("row_id")
+    test = pd.read_parquet(os.path.join(sf_small, "test_log.parquet"), columns=["row_id", "prop_id"])
+    rows = pd.concat([log[["row_id", "prop_id"]], test])
+    assert sorted(got.index) == sorted(rows.row_id)
+    by_line = got.loc[rows.row_id].set_axis(rows.prop_id)
+    assert (by_line[~by_line.index.isin(a.columns)] == 0).all().all()
+    v = by_line[~by_line.index.duplicated()].loc[a.columns].to_numpy()
+    assert np.linalg.norm(a.to_numpy(float) @ v @ v.T - best) <= 1e-6 * np.linalg.norm(best)
+
+
 def test_kmeans_laws_on_planted_clusters(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(0, 10, size=(6, len(PROFILE_COLUMNS)))
