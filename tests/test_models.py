@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rankforge.functions.columns import relevance
 from rankforge.operators.factors import truncated_svd
+from rankforge.operators.lambdarank import ranks_within
 from rankforge.operators.metrics import lambda_gradient_frame, ndcg_per_group
 from rankforge.operators.ordering import global_ordinal, split_groups
-from rankforge.operators.ranker import RankerParams, score_frame, train_lambdamart
+from rankforge.operators.ranker import RankerParams, score_frame, train_lambdamart, training_partitions
 from rankforge.operators.segments import PROFILE_COLUMNS, assign_segments, fit_segments
 from rankforge.plans import ranking_jobs as rj
 from rankforge.plans import stats_jobs as sj
@@ -153,6 +154,22 @@ def test_ranker_beats_row_order_and_ignores_partitioning(spark, sf_small):
     assert m1.curve[-1] == pytest.approx(model_ndcg, abs=1e-9) or m1.best_round <= len(m1.trees)
 
 
+def test_training_has_no_more_blocks_than_pay_off():
+    assert training_partitions(300_000, cores=12) == 1
+    assert training_partitions(2_600_000, cores=12) == 12
+    assert training_partitions(26_000_000, cores=12) == 65
+
+
+def test_ranks_follow_score_then_tie():
+    rng = np.random.default_rng(3)
+    keys = np.repeat(rng.permutation(40), rng.integers(1, 70, 40))
+    score = rng.integers(0, 5, len(keys)).astype(float)
+    rows = pd.DataFrame({"k": keys, "s": -score})
+    for tie in (np.arange(len(keys)), rng.permutation(len(keys))):
+        want = rows.assign(t=tie).sort_values(["s", "t"]).groupby("k").cumcount().sort_index() + 1
+        assert (ranks_within(keys, score, tie) == want).all()
+
+
 def test_approx_reach_and_quantiles(spark, sf_mid):
     reach = {r["prop_id"]: r["approx_searches"] for r in sj.approx_hotel_reach(spark, sf_mid).collect()}
     log = read_search_log(spark, sf_mid)
