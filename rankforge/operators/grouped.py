@@ -9,6 +9,7 @@ bounded by the batch size plus one search.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -21,6 +22,11 @@ def cluster_by(df: DataFrame, key: str, order: list[str], partitions: int | None
     return parted.sortWithinPartitions(key, *order)
 
 
+def partitions_for(df: DataFrame, rows_per_task: int = 250_000) -> int:
+    """Shuffle partitions for ``df``: as many as the session asks for, or more, to keep tasks near ``rows_per_task``."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(df.count() / rows_per_task))
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
     """Re-chunk a stream of key-sorted batches so no group spans two chunks."""
     carry = None

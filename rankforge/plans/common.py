@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankforge.operators import features as feat
 from rankforge.operators import windows as win
+from rankforge.operators.grouped import partitions_for
 from rankforge.sources.logs import read_search_log, read_test_log
 
 log = logging.getLogger("rankforge")
@@ -30,6 +31,12 @@ def stacked(spark: SparkSession, base_dir: str, with_source: bool = False) -> Da
     return train.unionByName(test, allowMissingColumns=True)
 
 
+def stacked_searches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both logs with each search's rows together, in enough partitions that a task can sort its own in memory."""
+    rows = stacked(spark, base_dir)
+    return rows.repartition(partitions_for(rows), "srch_id")
+
+
 def with_features(rows: DataFrame, per_person_divisor: str = "adults", safe_zscores: bool = False) -> DataFrame:
     """Row, competitor and within-search features on stacked logs."""
     out = feat.add_row_features(rows, per_person_divisor)

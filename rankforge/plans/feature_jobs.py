@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rankforge.operators import features as feat
 from rankforge.operators import windows as win
 from rankforge.operators.quantiles import exact_quantiles
-from rankforge.plans.common import logs, stacked
+from rankforge.plans.common import logs, stacked, stacked_searches
 
 _BOTH = "(SELECT * FROM search_log UNION ALL BY NAME SELECT * FROM test_log)"
 
@@ -206,7 +206,7 @@ FROM search_log, t
 
 def within_search_ranks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean-tie ranks of price (ascending) and stars, review, location (descending)."""
-    df = win.add_within_search_ranks(stacked(spark, base_dir))
+    df = win.add_within_search_ranks(stacked_searches(spark, base_dir))
     return df.select("row_id", *[f"{c}_rank" for c in win.RANK_COLUMNS])
 
 
@@ -230,7 +230,7 @@ FROM {_BOTH}
 
 def price_pct_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean-tie price rank over the number of priced rows of the search."""
-    return win.add_price_pct_rank(stacked(spark, base_dir)).select("row_id", "price_pct_rank")
+    return win.add_price_pct_rank(stacked_searches(spark, base_dir)).select("row_id", "price_pct_rank")
 
 
 PRICE_PCT_RANK_SQL = f"""
@@ -242,7 +242,7 @@ FROM {_BOTH}
 
 def within_search_diffs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Difference of price, stars and review from the search mean."""
-    df = win.add_within_search_diffs(stacked(spark, base_dir))
+    df = win.add_within_search_diffs(stacked_searches(spark, base_dir))
     return df.select("row_id", *[f"{c}_diff" for c in win.RELATIVE_COLUMNS])
 
 
@@ -257,7 +257,7 @@ FROM {_BOTH}
 
 def within_search_zscores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Within-search standard scores; missing for constant or one-value searches."""
-    df = win.add_within_search_zscores(stacked(spark, base_dir))
+    df = win.add_within_search_zscores(stacked_searches(spark, base_dir))
     return df.select("row_id", *[f"{c}_zscore" for c in win.RELATIVE_COLUMNS])
 
 
@@ -280,7 +280,7 @@ FROM {_BOTH}
 
 def within_search_zscores_safe(spark: SparkSession, base_dir: str) -> DataFrame:
     """Standard scores with a zero deviation read as 1, so constant searches give 0."""
-    df = win.add_within_search_zscores(stacked(spark, base_dir), constant_as_zero=True)
+    df = win.add_within_search_zscores(stacked_searches(spark, base_dir), constant_as_zero=True)
     return df.select("row_id", *[f"{c}_zscore" for c in win.RELATIVE_COLUMNS])
 
 
