@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.functions.columns import numeric_text
+from rankforge.operators.grouped import partitions_for
 
 
 def booked(df: DataFrame) -> DataFrame:
@@ -102,8 +103,13 @@ def property_stats(search_log: DataFrame) -> DataFrame:
 
 
 def approx_hotel_reach(search_log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct searches per hotel; bounded memory per group."""
-    return search_log.groupBy("prop_id").agg(
+    """HyperLogLog++ estimate of distinct searches per hotel; bounded memory per group.
+
+    A hotel's rows meet before they are counted, so that a task holds the sketches of its own
+    hotels only, not of all those that its part of the log shows.
+    """
+    shown = search_log.select("prop_id", "srch_id")
+    return shown.repartition(partitions_for(shown), "prop_id").groupBy("prop_id").agg(
         F.approx_count_distinct("srch_id", rsd).cast("long").alias("approx_searches")
     )
 

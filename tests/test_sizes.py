@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from rankforge.operators.aggregates import approx_hotel_reach
 from rankforge.operators.grouped import partitions_for
 
 
@@ -9,3 +10,13 @@ def test_partitions_grow_with_the_rows(spark):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert partitions_for(spark.range(10)) == least
     assert partitions_for(spark.range(1000), rows_per_task=10) == 100
+
+
+def test_reach_counts_each_hotel_in_one_task(spark, capsys):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (None, 3)], "prop_id long, srch_id long")
+    reach = approx_hotel_reach(rows)
+    reach.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("Scan")
+    assert "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert {tuple(r) for r in reach.collect()} == {(1, 2), (2, 1), (None, 1)}
