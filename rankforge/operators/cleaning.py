@@ -112,17 +112,17 @@ def tagged_union(train: DataFrame, test: DataFrame, flag_col: str = "is_train")
 def repeated_lines(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     """Lines equal to an earlier line in every column but ``id_col``.
 
-    Nulls compare equal. The first line of each group of copies comes from a
-    map-side combined ``groupBy`` (safe when one group of copies is huge); rows
-    then meet their group's first id through a null-safe equi-join on a line
-    hash plus every column, which adaptive execution splits when a group is
-    skewed.
+    Nulls compare equal. Lines are compared by 128 bits of hashes, of their values and of
+    which of them are null, so that only ids and hashes are shuffled: among ten billion
+    different lines, two with equal hashes are less likely than one in 10^18. The first
+    line of each group of copies comes from a map-side combined ``groupBy`` (safe when one
+    group of copies is huge); lines then meet their group's first id through a join, which
+    adaptive execution splits when a group is skewed.
     """
-    cols = [c for c in df.columns if c != id_col]
-    keyed = df.withColumn("__h", F.xxhash64(*[F.col(c) for c in cols]))
-    first = keyed.groupBy("__h", *cols).agg(
-        F.min(id_col).alias("first_row_id"), F.count(F.lit(1)).alias("__n")
-    ).where(F.col("__n") > 1)
-    cond = [keyed["__h"] == first["__h"]] + [keyed[c].eqNullSafe(first[c]) for c in cols]
-    j = keyed.join(first, cond, "inner")
-    return j.where(keyed[id_col] != first["first_row_id"]).select(keyed[id_col].alias(id_col), first["first_row_id"])
+    cols = [F.col(c) for c in df.columns if c != id_col]
+    cols += [c.isNull() for c in cols]  # hashes skip nulls
+    marks = ["__h1", "__h2"]
+    lines = df.select(id_col, F.xxhash64(*cols).alias("__h1"), F.xxhash64(F.lit(1), *cols).alias("__h2"))
+    first = lines.groupBy(*marks).agg(F.min(id_col).alias("first_row_id"), F.count(F.lit(1)).alias("__n"))
+    found = lines.join(first.where(F.col("__n") > 1), marks)
+    return found.where(F.col(id_col) != F.col("first_row_id")).select(id_col, "first_row_id")

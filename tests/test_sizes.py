@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rankforge.operators.aggregates import approx_hotel_reach
+from rankforge.operators.cleaning import repeated_lines
 from rankforge.operators.grouped import partitions_for
 
 
@@ -20,3 +21,12 @@ def test_reach_counts_each_hotel_in_one_task(spark, capsys):
     assert plan.count("Exchange ") == 1 and plan.index("HashAggregate") < plan.index("Exchange") < plan.rindex("Scan")
     assert "HashAggregate" not in plan[plan.index("Exchange"):]
     assert {tuple(r) for r in reach.collect()} == {(1, 2), (2, 1), (None, 1)}
+
+
+def test_repeated_lines_shuffle_no_columns_but_ids_and_hashes(spark, capsys):
+    rows = [(1, None, 5, "a"), (2, 5, None, "a"), (3, None, 5, "a"), (4, 5, 5, None), (5, None, 5, "a"), (6, 5, 5, "")]
+    found = repeated_lines(spark.createDataFrame(rows, "row_id long, x int, y int, note string"))
+    assert {tuple(r) for r in found.collect()} == {(3, 1), (5, 1)}
+    found.explain(extended=True)
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert not [line for line in optimized.splitlines() if "note" in line and ("Aggregate" in line or "Join" in line)]
