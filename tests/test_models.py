@@ -160,6 +160,15 @@ def test_training_has_no_more_blocks_than_pay_off():
     assert training_partitions(26_000_000, cores=12) == 65
 
 
+def test_rows_of_no_search_are_neither_fitted_nor_held_out(spark, sf_small):
+    df = read_search_log(spark, sf_small).withColumn("relevance", relevance())
+    df = df.withColumn("held", (F.col("srch_id") % 5 == 0).cast("int"))
+    lost = df.limit(300).withColumns({"srch_id": F.lit(None).cast("long"), "held": F.lit(None).cast("int")})
+    p = RankerParams(max_rounds=2, max_depth=3, max_leaves=8)
+    a, b = (train_lambdamart(rows, ["price_usd", "prop_starrating"], p, valid="held") for rows in (df, df.unionByName(lost)))
+    assert a.trees == b.trees and a.curve == b.curve
+
+
 def test_ranks_follow_score_then_tie():
     rng = np.random.default_rng(3)
     keys = np.repeat(rng.permutation(40), rng.integers(1, 70, 40))
