@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankforge.operators.grouped import partitions_for
 from rankforge.sources.logs import TRAIN_SCHEMA
 
 
@@ -53,9 +54,14 @@ def _line_columns(schema: T.StructType, id_col: str) -> list[str]:
 
 
 def dedup_batch(batch: DataFrame, id_col: str = "row_id") -> DataFrame:
-    """One row per distinct line of the batch: the smallest id, other columns as they are."""
+    """One row per distinct line of the batch: the smallest id, other columns as they are.
+
+    Equal lines are brought together before they are grouped, in partitions whose number
+    grows with the batch, so no task holds more lines as logs grow.
+    """
     cols = _line_columns(batch.schema, id_col)
-    return batch.groupBy(*cols).agg(F.min(id_col).alias(id_col)).select(id_col, *cols)
+    exact = [name for name, kind in batch.dtypes if name in cols and kind not in ("float", "double")]
+    return batch.repartition(partitions_for(batch), *(exact or cols)).groupBy(*cols).agg(F.min(id_col).alias(id_col)).select(id_col, *cols)
 
 
 def _unwritten(lines: DataFrame, batch_id: int, out_path: str, id_col: str = "row_id") -> DataFrame:

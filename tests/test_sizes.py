@@ -5,6 +5,7 @@ from __future__ import annotations
 from rankforge.operators.aggregates import approx_hotel_reach
 from rankforge.operators.cleaning import repeated_lines
 from rankforge.operators.grouped import partitions_for
+from rankforge.streaming.logs import dedup_batch
 
 
 def test_partitions_grow_with_the_rows(spark):
@@ -30,3 +31,12 @@ def test_repeated_lines_shuffle_no_columns_but_ids_and_hashes(spark, capsys):
     found.explain(extended=True)
     optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     assert not [line for line in optimized.splitlines() if "note" in line and ("Aggregate" in line or "Join" in line)]
+
+
+def test_repeated_lines_of_a_batch_meet_before_they_are_grouped(spark, capsys):
+    rows = [(3, 1, None), (2, 1, None), (5, 1, 0.0), (4, 1, -0.0), (6, None, 0.5)]
+    lines = dedup_batch(spark.createDataFrame(rows, "row_id long, x int, y double"))
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
+    assert {r.row_id for r in lines.collect()} == {2, 4, 6}
