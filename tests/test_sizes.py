@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from rankforge.operators.aggregates import approx_hotel_reach
 from rankforge.operators.cleaning import repeated_lines
 from rankforge.operators.grouped import partitions_for
+from rankforge.operators.segments import best_start
 from rankforge.streaming.logs import dedup_batch
 
 
@@ -40,3 +43,10 @@ def test_repeated_lines_of_a_batch_meet_before_they_are_grouped(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange ") == 1 and "HashAggregate" not in plan[plan.index("Exchange"):]
     assert {r.row_id for r in lines.collect()} == {2, 4, 6}
+
+
+def test_starts_of_kmeans_move_side_by_side(spark):
+    rows = spark.createDataFrame([(0.0, 0.0), (0.0, 2.0), (10.0, 0.0), (10.0, 2.0)], "a double, b double")
+    poor, good = [[5.0, 0.0], [5.0, 2.0]], [[1.0, 1.0], [9.0, 1.0]]
+    assert best_start(rows, np.array([poor, good]), 10).tolist() == [[0.0, 1.0], [10.0, 1.0]]
+    assert best_start(rows, np.array([poor]), 10).tolist() == poor
