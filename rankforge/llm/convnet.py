@@ -30,6 +30,10 @@ class ByteConvNet:
         self.out = (rng.normal(size=(len(self.widths), classes)) * 0.1).astype(np.float32)
         self.out_bias = np.zeros(classes, np.float32)
 
+    def weights(self) -> list[np.ndarray]:
+        """All weights, as the arrays that the network itself uses."""
+        return [*self.tables, self.bias, self.out, self.out_bias]
+
     def _responses(self, windows: np.ndarray) -> np.ndarray:
         count = windows.shape[1] - len(self.tables) + 1
         total = self.tables[0][windows[:, :count]]
@@ -44,20 +48,26 @@ class ByteConvNet:
         ]
         return np.concatenate(parts) if parts else np.empty((0, len(self.out_bias)), np.float32)
 
+    def moments(self) -> list[np.ndarray]:
+        """What Adam remembers of the gradients, before the first step: both moments, then the number of steps."""
+        return [*(np.zeros_like(w) for w in self.weights() * 2), np.zeros(1)]
+
     def fit(
-        self, windows: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01, seed: int = 0
+        self, windows: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01, seed: int = 0,
+        moments: list[np.ndarray] | None = None,
     ) -> ByteConvNet:
-        """Minimise the cross entropy by Adam over shuffled batches."""
+        """Minimise the cross entropy by Adam over shuffled batches. Given moments are continued in place."""
         rng = np.random.default_rng(seed)
-        weights = [*self.tables, self.bias, self.out, self.out_bias]
-        first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+        weights = self.weights()
+        *both, step = moments or self.moments()
+        first, second = both[: len(weights)], both[len(weights) :]
         for epoch in range(epochs):
             order = rng.permutation(len(windows))
             for at in range(0, len(order), _CHUNK):
                 own = order[at : at + _CHUNK]
                 grads = self._gradients(windows[own], labels[own])
                 step += 1
-                pace = rate * (1 - epoch / epochs) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
+                pace = rate * (1 - epoch / epochs) * np.sqrt(1 - 0.999 ** step[0]) / (1 - 0.9 ** step[0])
                 for w, g, m, v in zip(weights, grads, first, second, strict=True):
                     m += 0.1 * (g - m)
                     v += 0.001 * (g * g - v)

@@ -8,19 +8,24 @@ threshold become spans of kind ``model``.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import RDD
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.llm.convnet import ByteConvNet
 from rankforge.llm.words import map_batches, texts
+from rankforge.session import scratch_path
 
 #: Kinds of the fixed patterns, in the order in which spans with equal starts are listed.
 KINDS = ("assign", "access", "hex")
@@ -43,8 +48,12 @@ _ALPHABETS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 )
 
-#: Groups that a sample is drawn from side by side.
-_SHELVES = 64
+#: Findings in a block, about. A block is what one task trains on between two means.
+_BLOCK = 20_000
+#: Passes over all findings.
+_PASSES = 8
+#: Steps that a difference of 1 between two logits is counted in.
+_STEPS = 256
 
 Span = tuple[str, int, int]
 
@@ -116,32 +125,21 @@ class SecretModel:
         return 1 / (1 + np.exp(-(self.scale * (logits[:, 1] - logits[:, 0]) + self.shift)))
 
 
-def labelled_findings(documents: DataFrame, text: str = "text", sample: int = 4000, seed: int = 5) -> DataFrame:
-    """A bounded sample of candidate windows, labelled by whether a fixed pattern covers them.
-
-    The sample takes about ``sample`` distinct windows with each label, those with the
-    lowest hashes.
-    """
+def labelled_findings(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Every distinct candidate window, labelled by whether a fixed pattern covers it."""
     source = documents.select(F.col(text).cast("string").alias("text"))
 
     def work():
         def run(batch: pa.RecordBatch) -> dict:
-            rows = []
+            rows = {}
             for value in texts(batch):
                 known = pattern_spans(value)
-                rows += [(shown, int(hit)) for s, e, hit in candidates(value, known) for shown in windows(value, s, e)]
+                rows.update(((shown, int(hit)), None) for s, e, hit in candidates(value, known) for shown in windows(value, s, e))
             return {"window": pa.array([r[0] for r in rows], pa.binary()), "label": pa.array([r[1] for r in rows], pa.int32())}
 
         return run
 
-    # A window that occurs often is one row before the rows are ranked.
-    found = map_batches(source, work, "window binary, label int").distinct().withColumn("draw", F.xxhash64("window", F.lit(seed)))
-    shelf = Window.partitionBy("label", F.pmod("draw", F.lit(_SHELVES))).orderBy("draw", "window")
-    return (
-        found.withColumn("place", F.row_number().over(shelf))
-        .where(F.col("place") <= -(-sample // _SHELVES))
-        .select("window", "label")
-    )
+    return map_batches(source, work, "window binary, label int").distinct()
 
 
 def _random_string(i: int, rng: np.random.Generator) -> bytes:
@@ -172,8 +170,70 @@ def _made_up_paths(negatives: list[bytes], count: int, rng: np.random.Generator)
     return with_secret, without
 
 
+def _examples(rows: list[tuple[bytes, int]], seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows, labels and which are held out, a fifth: the given ones and invented secrets in their context."""
+    rng = np.random.default_rng(seed)
+    positives = [shown for shown, label in rows if label]
+    negatives = [shown for shown, label in rows if not label]
+    if negatives:
+        negatives += [shown.upper() for shown in negatives[:: 4]]  # ordinary words in capitals are no secrets either
+        count = max(600, len(negatives) // 4)
+        inside, ordinary = _made_up_paths(negatives, count, rng)
+        positives += _made_up(negatives, count, rng) + inside
+        negatives += ordinary
+    shown = np.frombuffer(b"".join(positives + negatives), np.uint8).reshape(len(positives) + len(negatives), -1)
+    labels = np.r_[np.ones(len(positives), int), np.zeros(len(negatives), int)]
+    return shown, labels, rng.random(len(labels)) < 0.2
+
+
+def _example_blocks(findings: DataFrame, seed: int) -> RDD | None:
+    """All findings with their invented company, in blocks that a task can hold. None without unlabelled findings."""
+    spark = findings.sparkSession
+    path = scratch_path(spark, "findings")
+    findings.write.parquet(path)
+    rows = spark.read.parquet(path)
+    total, unlabelled = rows.agg(F.count("label"), F.count_if(F.col("label") == 0)).first()
+    if not unlabelled:
+        return None
+
+    def pack(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        own = sorted(zip(map(bytes, frame["window"]), frame["label"], strict=True))
+        shown, labels, held = _examples(own, seed + int(key[0]))
+        return pd.DataFrame({"shown": [shown.tobytes()], "labels": [labels.astype(np.uint8).tobytes()], "held": [held.tobytes()]})
+
+    block = F.pmod(F.xxhash64("window", F.lit(seed)), F.lit(-(-total // _BLOCK))).alias("block")
+    blocks = scratch_path(spark, "examples")
+    rows.groupBy(block).applyInPandas(pack, "shown binary, labels binary, held binary").write.parquet(blocks)
+
+    def unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        labels = np.frombuffer(row.labels, np.uint8).astype(int)
+        return np.frombuffer(row.shown, np.uint8).reshape(len(labels), -1), labels, np.frombuffer(row.held, bool)
+
+    return spark.read.parquet(blocks).rdd.map(unpack)
+
+
+def _trained(blocks: RDD, seed: int) -> ByteConvNet:
+    """A network trained on all blocks at once: after each pass, the mean of those that went on from it on one block."""
+    net = ByteConvNet(2, seed=seed)
+    moments = net.moments()
+    for turn in range(_PASSES):
+        rate = 0.01 * (1 - turn / _PASSES)
+
+        def learn(block, start=(net, moments), rate=rate, turn=turn):
+            shown, labels, held = block
+            own, past = copy.deepcopy(start)
+            own.fit(shown[~held], labels[~held], epochs=1, rate=rate, seed=seed + turn, moments=past)
+            rows = int((~held).sum())
+            return rows, [w.astype(float) * rows for w in own.weights() + past]
+
+        rows, sums = blocks.map(learn).treeReduce(lambda a, b: (a[0] + b[0], [x + y for x, y in zip(a[1], b[1], strict=True)]))
+        for value, total in zip(net.weights() + moments, sums, strict=True):
+            value[...] = total / rows
+    return net
+
+
 def fit_secret_model(findings: DataFrame, recall: float = 0.98, seed: int = 5) -> SecretModel | None:
-    """Train on labelled findings (window, label), then calibrate and choose the threshold.
+    """Train on all labelled findings (window, label), then calibrate and choose the threshold.
 
     Invented secrets join the positives, so that a corpus with few findings still
     teaches what random strings look like, alone and inside long tokens. A fifth of the windows is held out: on it
@@ -181,34 +241,33 @@ def fit_secret_model(findings: DataFrame, recall: float = 0.98, seed: int = 5) -
     the largest at which the given share of held-out secrets is found; the model
     states the precision there. Without unlabelled candidates for contrast there is no model.
     """
-    rows = sorted((bytes(r.window), r.label) for r in findings.collect())
-    positives = [shown for shown, label in rows if label]
-    negatives = [shown for shown, label in rows if not label]
-    if not negatives:
+    blocks = _example_blocks(findings, seed)
+    if blocks is None:
         return None
-    rng = np.random.default_rng(seed)
-    negatives += [shown.upper() for shown in negatives[:: 4]]  # ordinary words in capitals are no secrets either
-    count = max(600, len(negatives) // 4)
-    inside, ordinary = _made_up_paths(negatives, count, rng)
-    positives += _made_up(negatives, count, rng) + inside
-    negatives += ordinary
-    shown = np.frombuffer(b"".join(positives + negatives), np.uint8).reshape(len(positives) + len(negatives), -1)
-    labels = np.r_[np.ones(len(positives), int), np.zeros(len(negatives), int)]
-    held = rng.random(len(labels)) < 0.2
-    net = ByteConvNet(2, seed=seed).fit(shown[~held], labels[~held], epochs=8, seed=seed)
-    logits = net.logits(shown[held])
-    margin, truth = (logits[:, 1] - logits[:, 0]).astype(float), labels[held]
+    net = _trained(blocks, seed)
+
+    def margins(block) -> Counter:
+        """Held-out windows by the step their margin is on and their label."""
+        shown, labels, held = block
+        logits = net.logits(shown[held])
+        steps = np.floor((logits[:, 1] - logits[:, 0]).astype(float) * _STEPS).astype(int)
+        return Counter(zip(steps.tolist(), labels[held].tolist(), strict=True))
+
+    counted = sorted(blocks.map(margins).treeReduce(lambda a, b: a + b).items())
+    margin = np.array([step / _STEPS for (step, _), _ in counted])
+    truth, share = np.array([label for (_, label), _ in counted]), np.array([n for _, n in counted], float)
     scale, shift = 1.0, 0.0
     for _ in range(500):
         error = 1 / (1 + np.exp(-(scale * margin + shift))) - truth
-        scale -= 0.05 * (np.mean(error * margin) + 1e-3 * (scale - 1))
-        shift -= 0.05 * np.mean(error)
+        scale -= 0.05 * (np.average(error * margin, weights=share) + 1e-3 * (scale - 1))
+        shift -= 0.05 * np.average(error, weights=share)
     model = SecretModel(net, max(scale, 1e-3), shift, 0.5)
-    chance = 1 / (1 + np.exp(-(model.scale * margin + shift)))
-    found = np.sort(chance[truth == 1])
-    if len(found):
-        model.threshold = float(found[int((1 - recall) * len(found))])
-        model.precision = float(truth[chance >= model.threshold].mean())
+    secrets = share * truth
+    if secrets.any():
+        below = np.cumsum(secrets)  # secrets up to each step
+        least = margin[np.searchsorted(below, (1 - recall) * below[-1], side="right")]
+        model.threshold = float(1 / (1 + np.exp(-(model.scale * least + model.shift))))
+        model.precision = float(secrets[margin >= least].sum() / share[margin >= least].sum())
     return model
 
 

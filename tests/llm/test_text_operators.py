@@ -240,6 +240,19 @@ def test_secrets_that_look_like_words_are_found_at_the_stated_recall(spark):
     assert 0 < model.precision < 1
 
 
+def test_secret_model_learns_from_every_finding(spark, monkeypatch):
+    texts = [" ".join("".join(prose(20 * i + k, 4)) for k in range(20)) for i in range(400)]
+    findings = secret_scan.labelled_findings(make(spark, texts))
+    expected = {shown for text in texts for s, e, _ in secret_scan.candidates(text, []) for shown in secret_scan.windows(text, s, e)}
+    assert len(expected) > 7000
+    assert {bytes(r.window) for r in findings.collect()} == expected
+    monkeypatch.setattr(secret_scan, "_BLOCK", 1000)  # several blocks train one network
+    model = secret_scan.fit_secret_model(findings)
+    assert model.precision > 0.95
+    ordinary = [shown for i in range(9000, 9400) for shown in secret_scan.windows("".join(prose(i, 4)), 0, len("".join(prose(i, 4))))]
+    assert np.mean(model.probabilities(ordinary) >= model.threshold) < 0.05
+
+
 def test_language_on_held_out_texts(spark, none):
     words = {"aa": "the and with under house water", "bb": "der und mit unter haus wasser", "cc": "le et avec sous maison eau"}
     rng = random.Random(2)
