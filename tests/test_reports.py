@@ -12,6 +12,7 @@ from rankforge.functions.columns import numeric_text
 from rankforge.operators.ranker import Ensemble, RankerParams, _save, grow_tree, load_ensemble
 from rankforge.plans import ranking_jobs, report_jobs, table_jobs
 from rankforge.plans.ranking_jobs import model_path
+from rankforge.sources.logs import read_log_csv
 
 
 def test_only_decimal_numbers_are_read(spark):
@@ -136,6 +137,22 @@ def test_csv_logs_become_the_same_typed_tables(spark, sf_small, tmp_path):
     assert test.exceptAll(spark.read.parquet(f"{tmp_path}/tables/test_log.parquet")).isEmpty()
 
 
+def test_one_large_csv_file_is_read_in_pieces(spark, sf_small, tmp_path):
+    log = spark.read.parquet(f"{sf_small}/search_log.parquet").limit(2000)
+    whole, broken = log.withColumn("position", F.lit('4, "a"')), log.withColumn("position", F.lit('4,\n"a"'))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        for name, rows, pieces in (("whole", whole, True), ("broken", broken, False)):
+            rows.coalesce(1).write.csv(f"{tmp_path}/{name}", header=True, nullValue="NULL", escape='"')
+            got = read_log_csv(spark, f"{tmp_path}/{name}")
+            assert (got.rdd.getNumPartitions() > 1) == pieces
+            assert got.count() == 2000
+            assert got.select("row_id", "position").exceptAll(rows.select("row_id", "position")).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_bad_csv_logs_write_nothing(spark, sf_small, tmp_path):
     log = spark.read.parquet(os.path.join(sf_small, "search_log.parquet")).limit(20)
     log.write.csv(f"{tmp_path}/good", header=True, nullValue="NULL")
