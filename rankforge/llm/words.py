@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 #: Odd multiplier of the polynomial hashes.
 BASE = 0x9E3779B97F4A7C1B
-#: Bytes of text that are named at once.
-_CHUNK = 1 << 21
+#: Bytes of text that are named at once. Naming takes about 45 times as much memory.
+_CHUNK = 1 << 18
 #: A byte that no UTF-8 text holds stands between documents.
 _WALL = b" \xff "
 _SPACE = np.zeros(256, bool)

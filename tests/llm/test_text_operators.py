@@ -7,9 +7,11 @@ import os
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ import corpus_pipeline
 from rankforge.llm import decontaminate, language, packing, preference, rans, repeats, rules, secret_scan, simhash, token_files
 from rankforge.llm.components import connected_components
 from rankforge.llm.tokens import text_ids, tokenizer_path
+from rankforge.llm.words import Powers, named_words, text_chunks
 
 SCHEMA = "doc_id long, text string, lang string, key string"
 
@@ -389,3 +392,16 @@ def test_known_spans_cut_candidates_in_one_walk():
 
 def test_numbers_are_no_letters():
     assert [language.has_letter(t) for t in ("", "12 ½²①!", "½ b", "é", "漢")] == [False, False, True, True, True]
+
+
+def test_naming_many_short_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["some plain words " * 60] * 4000})
+    powers, names = Powers(), 0
+    tracemalloc.start()
+    for _, own in text_chunks(batch):
+        found, walls = named_words(own, powers)
+        names += len(found) - len(walls)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert names == 4000 * 180
+    assert peak < 30 << 20
