@@ -8,6 +8,8 @@ from rankforge.operators.aggregates import approx_hotel_reach
 from rankforge.operators.cleaning import repeated_lines
 from rankforge.operators.grouped import partitions_for
 from rankforge.operators.segments import best_start
+from rankforge.plans.pipelines import feature_rows
+from rankforge.sources.logs import read_search_log, read_test_log
 from rankforge.streaming.logs import dedup_batch
 
 
@@ -50,3 +52,8 @@ def test_starts_of_kmeans_move_side_by_side(spark):
     poor, good = [[5.0, 0.0], [5.0, 2.0]], [[1.0, 1.0], [9.0, 1.0]]
     assert best_start(rows, np.array([poor, good]), 10).tolist() == [[0.0, 1.0], [10.0, 1.0]]
     assert best_start(rows, np.array([poor]), 10).tolist() == poor
+
+
+def test_feature_rows_meet_their_search_once(spark, sf_small, capsys):
+    feature_rows(read_search_log(spark, sf_small), read_test_log(spark, sf_small)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(srch_id") == 1
